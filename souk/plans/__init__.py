@@ -1 +1,21 @@
-"""Reports and jobs over the store."""
+"""Reports and jobs over the store.
+
+Next to the code of a query lies, where its result can be stated in plain
+SQL, a ``<query>.sql`` file: the same result written directly from the
+query's definition, used by the tests as an independent check.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str | None:
+    """The plain-SQL statement of a query's result, or None if it has none."""
+    path = resources.files(__package__).joinpath(f"{name}.sql")
+    return path.read_text() if path.is_file() else None
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+                  if p.name.endswith(".sql"))

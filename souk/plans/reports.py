@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -232,15 +233,17 @@ def _tiered_values(store: Store, high: float, mid: float, status: str) -> DataFr
     """Distinct lifetime values with their customer count and tier label."""
     high_label, mid_label, low_label = _tier_labels(high, mid)
     ranks = ltv_value_ranks(store, status)
-    below = F.col("rows_below").cast(T.DecimalType(38, 0))
-    gaps = (F.col("total_rows") - 1).cast(T.DecimalType(38, 0))
+    below = F.col("rows_below")
+    gaps = F.col("total_rows") - 1
     single = F.col("total_rows") <= 1
 
     def at_least(threshold: float):
-        # pct_rank >= threshold, tested exactly on integers and decimals.
-        t = Decimal(str(threshold))
+        # pct_rank >= threshold, i.e. below * q >= p * gaps for threshold = p / q,
+        # tested on integers so no rounding can move a customer across a border.
+        t = Fraction(Decimal(str(threshold)))
         zero_ok = F.lit(t <= 0)
-        return F.when(single, zero_ok).otherwise(below >= F.lit(t) * gaps)
+        return F.when(single, zero_ok).otherwise(
+            below * F.lit(t.denominator) >= F.lit(t.numerator) * gaps)
 
     tier = (F.when(at_least(high), F.lit(high_label))
             .when(at_least(mid), F.lit(mid_label))
