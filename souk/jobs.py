@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import reports
+from souk.plans import insights, reports
 from souk.sources.store import Store
 
 
@@ -65,3 +65,101 @@ def city_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def city_country_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.city_country_revenue(_store(spark, root))
+
+
+# Analytics ----------------------------------------------------------------
+
+def seller_revenue_ranks(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_revenue_ranks(_store(spark, root))
+
+
+def seller_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_concentration(_store(spark, root))
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_scorecard(_store(spark, root))
+
+
+def best_selling_products(spark: SparkSession, root: str) -> DataFrame:
+    return insights.best_selling_products(_store(spark, root))
+
+
+def category_leaders(spark: SparkSession, root: str) -> DataFrame:
+    return insights.category_leaders(_store(spark, root))
+
+
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return insights.inventory_turnover(_store(spark, root))
+
+
+def sales_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return insights.sales_velocity(_store(spark, root))
+
+
+def category_growth(spark: SparkSession, root: str) -> DataFrame:
+    return insights.category_growth(_store(spark, root))
+
+
+def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    return insights.product_return_rates(_store(spark, root))
+
+
+def return_reasons_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return insights.return_reasons_by_category(_store(spark, root))
+
+
+def product_review_summary(spark: SparkSession, root: str) -> DataFrame:
+    return insights.product_review_summary(_store(spark, root))
+
+
+def category_rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return insights.category_rating_histogram(_store(spark, root))
+
+
+def co_purchased_products(spark: SparkSession, root: str) -> DataFrame:
+    return insights.co_purchased_products(_store(spark, root))
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return insights.payment_method_mix(_store(spark, root))
+
+
+def order_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    return insights.order_status_mix(_store(spark, root))
+
+
+def daily_revenue_rolling(spark: SparkSession, root: str) -> DataFrame:
+    return insights.daily_revenue_rolling(_store(spark, root))
+
+
+def refund_totals_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return insights.refund_totals_by_month(_store(spark, root))
+
+
+def multi_seller_orders(spark: SparkSession, root: str) -> DataFrame:
+    return insights.multi_seller_orders(_store(spark, root))
+
+
+def basket_size_stats(spark: SparkSession, root: str) -> DataFrame:
+    return insights.basket_size_stats(_store(spark, root))
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return insights.customer_rfm(_store(spark, root))
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return insights.signup_cohort_retention(_store(spark, root))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return insights.repeat_purchase_rate(_store(spark, root))
+
+
+def unverified_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return insights.unverified_reviews(_store(spark, root))
+
+
+def date_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return insights.date_anomalies(_store(spark, root))

@@ -86,3 +86,79 @@ def percent_rank_of(rows_below: str = "rows_below", total_rows: str = "total_row
     n = F.col(total_rows)
     return F.when(n <= 1, F.lit(0.0)).otherwise(
         F.col(rows_below).cast(T.DoubleType()) / (n - 1).cast(T.DoubleType()))
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def dense_value_ranks(df: DataFrame, value: str, descending: bool = False) -> DataFrame:
+    """One row per distinct non-null ``value`` with ``rows``, ``rows_before``
+    (rows whose value comes strictly earlier in the order) and
+    ``values_before`` (distinct values strictly earlier).
+
+    The same bucketed scheme as ``value_ranks``; ``descending`` orders larger
+    values first.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(
+        F.count(F.lit(1)).alias("rows"))
+    counts = _checkpointed(counts)
+    key = F.col(value).cast(T.DoubleType())
+    keyed = counts.withColumn("_v", -key if descending else key)
+    n_buckets = _bucket_count(df)
+    splits = [float("-inf")]
+    if n_buckets > 1:
+        cuts = keyed.approxQuantile("_v", [i / n_buckets for i in range(1, n_buckets)],
+                                    0.5 / n_buckets)
+        splits += sorted({c for c in cuts if c == c})
+    splits.append(float("inf"))
+    if len(splits) < 3:
+        keyed = keyed.withColumn("_bucket", F.lit(0.0))
+    else:
+        keyed = Bucketizer(splits=splits, inputCol="_v", outputCol="_bucket",
+                           handleInvalid="keep").transform(keyed)
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    in_bucket = Window.partitionBy("_bucket").orderBy(order)
+    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.select(
+        value, "rows", "_bucket",
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_rows_in"),
+        (F.row_number().over(in_bucket) - 1).alias("_values_in"),
+    )
+    sizes = local.groupBy("_bucket").agg(
+        F.sum("rows").alias("_size"), F.count(F.lit(1)).alias("_distinct"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_bucket",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_rows_off"),
+        F.coalesce(F.sum("_distinct").over(earlier), F.lit(0)).alias("_values_off"),
+    )
+    return local.join(F.broadcast(offsets), "_bucket").select(
+        value,
+        "rows",
+        (F.col("_rows_off") + F.col("_rows_in")).cast(T.LongType()).alias("rows_before"),
+        (F.col("_values_off") + F.col("_values_in")).cast(T.LongType()).alias("values_before"),
+    )
+
+
+def row_numbers(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
+    """Number the rows 1..n in ``order`` (which must be a total order).
+
+    Rows are range-partitioned on the full ordering, so even a value shared by
+    a third of the rows is split across tasks by the tie-breaking columns.
+    Each range is numbered locally and shifted by the sizes of the ranges
+    before it, a table of at most one row per partition.
+    """
+    parts = _bucket_count(df)
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = _checkpointed(ranged)
+    local = ranged.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_off"))
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, (F.col("_off") + F.col("_n")).cast(T.IntegerType())).drop(
+        "_part", "_n", "_off")
