@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import insights, reports
+from souk.plans import insights, load, money, quality, reports
+from souk.session import fresh_folder
+from souk.sources import csv_io, layout
 from souk.sources.store import Store
 
 
@@ -163,3 +165,107 @@ def unverified_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def date_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return insights.date_anomalies(_store(spark, root))
+
+
+# Money --------------------------------------------------------------------
+
+def price_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return money.price_order_lines(_store(spark, root))
+
+
+def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    return money.store_order_totals(_store(spark, root))
+
+
+def compute_commissions(spark: SparkSession, root: str) -> DataFrame:
+    return money.store_commissions(_store(spark, root))
+
+
+def reconcile_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    return money.reconcile_order_totals(_store(spark, root))
+
+
+def reconcile_commissions(spark: SparkSession, root: str) -> DataFrame:
+    return money.reconcile_commissions(_store(spark, root))
+
+
+def seller_commission_statement(spark: SparkSession, root: str) -> DataFrame:
+    return money.seller_commission_statement(_store(spark, root))
+
+
+def refund_audit(spark: SparkSession, root: str) -> DataFrame:
+    return money.refund_audit(_store(spark, root))
+
+
+def build_order_facts(spark: SparkSession, root: str) -> DataFrame:
+    return money.write_order_facts(_store(spark, root), fresh_folder(spark, "order-facts"))
+
+
+# Integrity ----------------------------------------------------------------
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_keys(_store(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_store(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_store(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(_store(spark, root))
+
+
+def check_enums(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_enums(_store(spark, root))
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_ranges(_store(spark, root))
+
+
+def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_type_bounds(_store(spark, root))
+
+
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return quality.apply_defaults(_store(spark, root), fresh_folder(spark, "defaults"))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.assign_ids(_store(spark, root).raw("reviews"))
+
+
+def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_summary(_store(spark, root))
+
+
+# Loading, layouts and exchange --------------------------------------------
+
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    return load.load_tables(_store(spark, root), fresh_folder(spark, "load"))
+
+
+def rebuild_store(spark: SparkSession, root: str) -> DataFrame:
+    return load.rebuild_store(_store(spark, root), fresh_folder(spark, "rebuild"))
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return load.table_row_counts(_store(spark, root))
+
+
+def layout_orders(spark: SparkSession, root: str) -> DataFrame:
+    return layout.layout_orders(_store(spark, root).raw("shop_orders"),
+                                fresh_folder(spark, "orders-layout"))
+
+
+def layout_customers(spark: SparkSession, root: str) -> DataFrame:
+    return layout.layout_customers(_store(spark, root).raw("customers"),
+                                   fresh_folder(spark, "customers-layout"))
+
+
+def export_csv_tables(spark: SparkSession, root: str) -> DataFrame:
+    return csv_io.export_csv_tables(_store(spark, root), fresh_folder(spark, "csv-export"))

@@ -142,7 +142,8 @@ def dense_value_ranks(df: DataFrame, value: str, descending: bool = False) -> Da
     )
 
 
-def row_numbers(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
+def row_numbers(df: DataFrame, order: list, name: str = "row_number",
+                dtype: T.DataType = T.IntegerType()) -> DataFrame:
     """Number the rows 1..n in ``order`` (which must be a total order).
 
     Rows are range-partitioned on the full ordering, so even a value shared by
@@ -154,11 +155,11 @@ def row_numbers(df: DataFrame, order: list, name: str = "row_number") -> DataFra
     ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
     ranged = _checkpointed(ranged)
     local = ranged.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+        "_local_n", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_off"))
     out = local.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_off") + F.col("_n")).cast(T.IntegerType())).drop(
-        "_part", "_n", "_off")
+    return out.withColumn(name, (F.col("_off") + F.col("_local_n")).cast(dtype)).drop(
+        "_part", "_local_n", "_off")

@@ -1,0 +1,2 @@
+-- Distinct customer rows.
+SELECT DISTINCT * FROM customers
