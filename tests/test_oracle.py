@@ -10,7 +10,7 @@ import pytest
 from oracle import close, duck, first_difference, normalize
 
 from souk import jobs
-from souk.plans import reference_sql, reference_sql_names
+from souk.statements import result_sql, result_sql_names
 
 # Reports whose row order is part of the result.
 ORDERED = {
@@ -19,7 +19,7 @@ ORDERED = {
     "top_customers", "best_selling_products",
 }
 
-NAMES = [n for n in reference_sql_names() if hasattr(jobs, n)]
+NAMES = [n for n in result_sql_names() if hasattr(jobs, n)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -28,7 +28,7 @@ def test_query_matches_sql(spark, data_dir, name, folder):
     root = os.path.join(data_dir, folder)
     got = getattr(jobs, name)(spark, root)
     con = duck(root)
-    res = con.execute(reference_sql(name))
+    res = con.execute(result_sql(name))
     want_cols = [d[0] for d in res.description]
     want = res.fetchall()
     assert got.columns == want_cols
