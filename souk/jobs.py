@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import insights, load, money, quality, reports
+from souk.plans import estimates, insights, load, money, quality, reports, segments
 from souk.session import fresh_folder
 from souk.sources import csv_io, layout
 from souk.sources.store import Store
@@ -269,3 +269,25 @@ def layout_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def export_csv_tables(spark: SparkSession, root: str) -> DataFrame:
     return csv_io.export_csv_tables(_store(spark, root), fresh_folder(spark, "csv-export"))
+
+
+# Estimates, samples and segments ------------------------------------------
+
+def approx_ltv_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_ltv_quantiles(_store(spark, root))
+
+
+def approx_distinct_buyers_per_seller(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_per_seller(_store(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_top_products(_store(spark, root))
+
+
+def sample_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.sample_orders_by_status(_store(spark, root))
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segments_kmeans(_store(spark, root))
