@@ -1,0 +1,32 @@
+"""The store's tables in Spark's catalog.
+
+Creates the namespace and the nine tables, typed and empty, as Parquet
+tables; ``reset`` drops them first. Keys and checks cannot be declared on
+Parquet tables, so the integrity rules run as jobs (``souk.plans.quality``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from souk.sources.schemas import LOAD_ORDER, SCHEMAS
+
+
+def create_tables(spark: SparkSession, database: str, location: str | None = None,
+                  reset: bool = False) -> dict[str, DataFrame]:
+    """Create ``database`` and its nine empty tables; return them by name.
+
+    With ``location``, each table's files live in ``<location>/<table>``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    tables = {}
+    for table in reversed(LOAD_ORDER) if reset else ():
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+    for table in LOAD_ORDER:
+        name = f"`{database}`.`{table}`"
+        if not spark.catalog.tableExists(table, database):
+            options = {"path": f"{location.rstrip('/')}/{table}"} if location else {}
+            spark.catalog.createTable(f"{database}.{table}", source="parquet",
+                                      schema=SCHEMAS[table], **options)
+        tables[table] = spark.table(name)
+    return tables

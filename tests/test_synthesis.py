@@ -1,0 +1,67 @@
+"""Generated tables obey the store's rules and do not depend on partitioning."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from souk.plans import money, quality, synthesis
+from souk.sources.catalog import create_tables
+from souk.sources.schemas import LOAD_ORDER, SCHEMAS
+
+
+@pytest.fixture(scope="module")
+def generated(spark):
+    return synthesis.generate_tables(spark, scale=0.05, seed=42)
+
+
+def test_schemas_and_counts(generated):
+    counts = {t: generated.raw(t).count() for t in LOAD_ORDER}
+    assert counts["categories"] == 15
+    assert counts["customers"] == 400 and counts["sellers"] == 30
+    assert counts["products"] == 600 and counts["shop_orders"] == 2500
+    assert counts["reviews"] == 1000 and counts["item_returns"] == 200
+    assert 2500 <= counts["order_items"] <= 7500 and counts["commissions"] == counts["order_items"]
+    for t in LOAD_ORDER:
+        assert generated.raw(t).schema.simpleString() == SCHEMAS[t].simpleString(), t
+
+
+def test_generated_tables_pass_every_integrity_rule(generated):
+    for check in (quality.check_primary_keys, quality.check_unique, quality.check_not_null,
+                  quality.check_foreign_keys, quality.check_enums, quality.check_ranges,
+                  quality.check_type_bounds):
+        assert check(generated).count() == 0, check.__name__
+
+
+def test_money_is_consistent(generated):
+    assert money.reconcile_order_totals(generated).count() == 0
+    assert money.reconcile_commissions(generated).count() == 0
+    lines = generated.raw("order_items")
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("product_id").alias("d"))
+    assert per_order.where((F.col("n") != F.col("d")) | (F.col("n") > 3)).count() == 0
+
+
+def test_status_shares_follow_weights(generated):
+    orders = generated.raw("shop_orders")
+    n = orders.count()
+    shares = {r.order_status: r["count"] / n for r in orders.groupBy("order_status").count()
+              .collect()}
+    for status, weight in zip(synthesis.ORDER_STATUSES, synthesis.STATUS_WEIGHTS):
+        assert abs(shares.get(status, 0) - weight) < 0.03, status
+
+
+def test_output_does_not_depend_on_partitioning(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        a = synthesis.generate_tables(spark, scale=0.01).raw("order_items").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    b = synthesis.generate_tables(spark, scale=0.01).raw("order_items").collect()
+    assert sorted(a) == sorted(b)
+
+
+def test_create_tables_makes_typed_empty_tables(spark, scratch_dir):
+    tables = create_tables(spark, "souk_test", location=scratch_dir, reset=True)
+    assert set(tables) == set(LOAD_ORDER)
+    for name, df in tables.items():
+        assert df.count() == 0
+        assert [f.name for f in df.schema] == SCHEMAS[name].fieldNames()
