@@ -79,7 +79,8 @@ def ratio_half_up(num: Column, den: Column, places: int = 2, times: int = 1,
     q = (n_big * 2 + d_big).cast(T.DecimalType(38, 0))
     units = F.call_function("div", q, (d_big * 2).cast(T.DecimalType(38, 0)))
     sign = (F.signum(n) * F.signum(d)).cast(T.LongType())
-    result = (units * sign).cast(T.DecimalType(20, 0)) / F.lit(10**places).cast(T.DecimalType(20, 0))
+    hundredths = (units * sign).cast(T.DecimalType(20, 0))
+    result = hundredths / F.lit(10**places).cast(T.DecimalType(20, 0))
     return F.when(d == 0, F.lit(None)).otherwise(result.cast(T.DecimalType(20, places)))
 
 

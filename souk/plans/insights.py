@@ -59,7 +59,8 @@ def seller_net_revenue(store: Store) -> DataFrame:
     """Per line seller: gross line revenue minus commission over lines joined,
     inner, with their commission rows."""
     lines = _lines(store, "seller_id", "line_total")
-    charges = store.rows("commissions", ["commission_id", "order_item_id", "commission_amount"])
+    charges = store.rows(
+        "commissions", ["commission_id", "order_item_id", "commission_amount"], by="order_item_id")
     return lines.join(charges.drop("commission_id"), "order_item_id").groupBy("seller_id").agg(
         (F.sum("line_total") - F.sum("commission_amount")).alias("net_seller_revenue"))
 
@@ -121,9 +122,12 @@ def seller_scorecard(store: Store) -> DataFrame:
     """One row per seller: lines, gross revenue, commission on its lines,
     return rows, average valid review rating of its products and listed rating."""
     lines = _lines(store, "seller_id", "line_total")
-    charged = store.rows("commissions", ["commission_id", "order_item_id", "commission_amount"]) \
+    charged = store.rows(
+        "commissions", ["commission_id", "order_item_id", "commission_amount"],
+        by="order_item_id") \
         .groupBy("order_item_id").agg(F.sum("commission_amount").alias("_charged"))
-    returned = store.rows("item_returns", ["return_id", "order_item_id"]) \
+    returned = store.rows(
+        "item_returns", ["return_id", "order_item_id"], by="order_item_id") \
         .groupBy("order_item_id").agg(F.count(F.lit(1)).alias("_returns"))
     line_stats = (
         lines.join(charged, "order_item_id", "left")
@@ -249,7 +253,8 @@ def category_growth(store: Store, status: str = "delivered") -> DataFrame:
 
 def product_return_rates(store: Store) -> DataFrame:
     """Return rows per line for every product that has sold."""
-    returned = store.rows("item_returns", ["return_id", "order_item_id"]).groupBy(
+    returned = store.rows(
+        "item_returns", ["return_id", "order_item_id"], by="order_item_id").groupBy(
         "order_item_id").agg(F.count(F.lit(1)).alias("_returns"))
     per_product = _lines(store, "product_id").where(F.col("product_id").isNotNull()).join(
         returned, "order_item_id", "left").groupBy("product_id").agg(
@@ -266,8 +271,9 @@ def product_return_rates(store: Store) -> DataFrame:
 
 def return_reasons_by_category(store: Store) -> DataFrame:
     """Returns and refunds per product category and normalised return reason."""
-    returns = store.rows("item_returns", ["return_id", "order_item_id", "return_reason",
-                                          "refund_amount"])
+    returns = store.rows(
+        "item_returns", ["return_id", "order_item_id", "return_reason",
+                                          "refund_amount"], by="order_item_id")
     per_product = returns.join(_lines(store, "product_id"), "order_item_id").groupBy(
         "product_id", folded("return_reason").alias("reason")).agg(
         F.count(F.lit(1)).alias("_returns"), F.sum("refund_amount").alias("_refund"))
@@ -528,7 +534,8 @@ def date_anomalies(store: Store) -> DataFrame:
     order_days = store.raw("shop_orders").select(
         "order_id", F.to_date("order_date").alias("_order_day")).where(
         F.col("order_id").isNotNull() & F.col("_order_day").isNotNull()).distinct()
-    returns = store.rows("item_returns", ["return_id", "order_item_id", "return_date"])
+    returns = store.rows(
+        "item_returns", ["return_id", "order_item_id", "return_date"], by="order_item_id")
     early_returns = returns.join(_lines(store, "order_id"), "order_item_id").join(
         order_days, "order_id").where(F.col("return_date") < F.col("_order_day")).select(
         F.lit("return_before_order").alias("issue"),

@@ -97,7 +97,9 @@ def reconcile_order_totals(store: Store) -> DataFrame:
 
 def reconcile_commissions(store: Store, rate: Decimal | str = RATE) -> DataFrame:
     """Lines charged no commission, several, or an amount other than the rule's."""
-    charges = store.rows("commissions", ["commission_id", "order_item_id", "commission_amount"]) \
+    charges = store.rows(
+        "commissions", ["commission_id", "order_item_id", "commission_amount"],
+        by="order_item_id") \
         .groupBy("order_item_id").agg(
         F.count(F.lit(1)).alias("commission_rows"),
         F.sum("commission_amount").alias("charged"))
@@ -115,7 +117,9 @@ def reconcile_commissions(store: Store, rate: Decimal | str = RATE) -> DataFrame
 
 def seller_commission_statement(store: Store) -> DataFrame:
     """Per seller and order month: lines, gross revenue, commission and net payout."""
-    charged = store.rows("commissions", ["commission_id", "order_item_id", "commission_amount"]) \
+    charged = store.rows(
+        "commissions", ["commission_id", "order_item_id", "commission_amount"],
+        by="order_item_id") \
         .groupBy("order_item_id").agg(F.sum("commission_amount").alias("_charged"))
     months = order_first_dates(store).select("order_id", month_label("order_date").alias("month"))
     lines = store.rows("order_items", ["order_item_id", "order_id", "seller_id", "line_total"])
@@ -139,7 +143,8 @@ def seller_commission_statement(store: Store) -> DataFrame:
 
 def refund_audit(store: Store) -> DataFrame:
     """Lines whose refunds add up to more than the line's total."""
-    refunds = store.rows("item_returns", ["return_id", "order_item_id", "refund_amount"]) \
+    refunds = store.rows(
+        "item_returns", ["return_id", "order_item_id", "refund_amount"], by="order_item_id") \
         .groupBy("order_item_id").agg(
         F.count(F.lit(1)).alias("return_rows"),
         F.sum("refund_amount").cast(T.DecimalType(20, 2)).alias("total_refund"))
@@ -162,10 +167,13 @@ def order_facts(store: Store) -> DataFrame:
     """
     lines = store.rows("order_items", ["order_item_id", "order_id", "product_id", "seller_id",
                                        "quantity", "line_total"])
-    charged = store.rows("commissions", ["commission_id", "order_item_id", "commission_amount"]) \
+    charged = store.rows(
+        "commissions", ["commission_id", "order_item_id", "commission_amount"],
+        by="order_item_id") \
         .groupBy("order_item_id").agg(
         F.sum("commission_amount").cast(T.DecimalType(20, 2)).alias("commission_amount"))
-    returned = store.rows("item_returns", ["return_id", "order_item_id", "refund_amount"]) \
+    returned = store.rows(
+        "item_returns", ["return_id", "order_item_id", "refund_amount"], by="order_item_id") \
         .groupBy("order_item_id").agg(
         F.count(F.lit(1)).alias("_returns"),
         F.sum("refund_amount").cast(T.DecimalType(20, 2)).alias("refund_amount"))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions.columns import (
-    dec,
     folded,
     money_zero,
     month_label,
@@ -44,7 +43,8 @@ def top_sellers(store: Store, n: int = 10) -> DataFrame:
     orders_fulfilled, gross_revenue, commission_paid, net_seller_revenue.
     """
     lines = store.rows("order_items", ["order_item_id", "order_id", "seller_id", "line_total"])
-    charges = store.rows("commissions", ["commission_id", "order_item_id", "commission_amount"])
+    charges = store.rows(
+        "commissions", ["commission_id", "order_item_id", "commission_amount"], by="order_item_id")
     per_seller = (
         lines.join(charges.drop("commission_id"), "order_item_id")
         .groupBy("seller_id")
@@ -84,7 +84,8 @@ def _category_inputs(store: Store) -> DataFrame:
     """
     lines = store.rows("order_items", ["order_item_id", "product_id", "line_total"])
     returns_per_line = (
-        store.rows("item_returns", ["return_id", "order_item_id"])
+        store.rows(
+        "item_returns", ["return_id", "order_item_id"], by="order_item_id")
         .groupBy("order_item_id")
         .agg(F.count(F.lit(1)).alias("returns"))
     )
@@ -112,7 +113,8 @@ def _category_inputs(store: Store) -> DataFrame:
     )
     products = store.rows("products", ["product_id", "category_id"]).where(
         F.col("category_id").isNotNull())
-    categories = store.rows("categories", ["category_id", "category_name"])
+    # The category list is fixed (a few dozen rows at most), so it is broadcast.
+    categories = F.broadcast(store.rows("categories", ["category_id", "category_name"]))
     return (
         products.join(categories, "category_id")
         .join(per_product_lines, "product_id", "left")
@@ -444,5 +446,4 @@ __all__ = [
     "stockout_risk",
     "city_revenue",
     "city_country_revenue",
-    "dec",
 ]

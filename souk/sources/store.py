@@ -51,11 +51,18 @@ class Store:
             self._frames[table] = read_table(self.spark, self.root, table)
         return self._frames[table]
 
-    def rows(self, table: str, columns: Iterable[str] | None = None) -> DataFrame:
+    def rows(self, table: str, columns: Iterable[str] | None = None,
+             by: str | None = None) -> DataFrame:
         """Distinct rows of a table, optionally narrowed to some columns.
 
         Narrowing happens after de-duplication for tables whose rows carry no
         identifying key, since two rows may differ only in a dropped column.
+
+        ``by`` names a near-unique column (such as a line id) that the caller
+        is about to join or group on. For a table whose key identifies its
+        rows, the rows are then hash-partitioned on ``by`` once and
+        de-duplicated on ``(by, key)`` inside that partitioning, so the same
+        shuffle serves both the de-duplication and the join.
         """
         df = self.raw(table)
         cols = list(columns) if columns is not None else None
@@ -63,7 +70,10 @@ class Store:
             key = PRIMARY_KEYS[table]
             if cols is not None:
                 df = df.select(*([key] + [c for c in cols if c != key]))
-            out = df.dropDuplicates([key])
+            if by is not None and by != key:
+                out = df.repartition(by).dropDuplicates([by, key])
+            else:
+                out = df.dropDuplicates([key])
             return out.select(*cols) if cols is not None else out
         out = df.distinct()
         return out.select(*cols) if cols is not None else out
