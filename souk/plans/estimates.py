@@ -53,13 +53,14 @@ def approx_distinct_buyers_per_seller(store: Store, relative_sd: float = 0.01) -
 def approx_top_products(store: Store, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Heavy-hitter products: every product with at least ``share`` of all units sold.
 
-    Units are summed per product with map-side partial aggregation, which is
+    Lines without a product count for no product. Units are summed per
+    product with map-side partial aggregation, which is
     a single shuffle whose size is the number of products; the counts are
     exact, so every product at or above the share is returned and none below
     ``share - error``.
     """
     per_product = store.rows("order_items", ["order_item_id", "product_id", "quantity"]).where(
-        F.col("quantity") > 0).groupBy("product_id").agg(
+        (F.col("quantity") > 0) & F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.sum(F.col("quantity").cast(T.LongType())).alias("est_units"))
     per_product = per_product.checkpoint(eager=True)
     total = per_product.agg(F.sum("est_units")).first()[0] or 0

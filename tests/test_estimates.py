@@ -46,7 +46,7 @@ def test_heavy_hitters_bounds(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     units = dict(duck(root).execute("""
         SELECT product_id, SUM(quantity) FROM (SELECT DISTINCT * FROM order_items)
-        WHERE quantity > 0 GROUP BY 1""").fetchall())
+        WHERE quantity > 0 AND product_id IS NOT NULL GROUP BY 1""").fetchall())
     total = sum(units.values())
     got = {r.product_id: r.est_units for r in
            estimates.approx_top_products(Store.open(spark, root)).collect()}
