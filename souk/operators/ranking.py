@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.session import work_root
+from souk.session import checkpointed
 
 
 def _bucket_count(df: DataFrame) -> int:
@@ -40,8 +40,7 @@ def value_ranks(df: DataFrame, value: str, buckets: int | None = None) -> DataFr
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
     # The distinct values are read twice (quantiles, then ranks); keep one
     # written copy in the shared work folder instead of recomputing them.
-    work_root(df.sparkSession)
-    counts = counts.checkpoint(eager=True)
+    counts = checkpointed(counts)
 
     n_buckets = buckets or _bucket_count(df)
     as_double = F.col(value).cast(T.DoubleType())
@@ -88,11 +87,6 @@ def percent_rank_of(rows_below: str = "rows_below", total_rows: str = "total_row
         F.col(rows_below).cast(T.DoubleType()) / (n - 1).cast(T.DoubleType()))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def dense_value_ranks(df: DataFrame, value: str, descending: bool = False) -> DataFrame:
     """One row per distinct non-null ``value`` with ``rows``, ``rows_before``
     (rows whose value comes strictly earlier in the order) and
@@ -103,7 +97,7 @@ def dense_value_ranks(df: DataFrame, value: str, descending: bool = False) -> Da
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(
         F.count(F.lit(1)).alias("rows"))
-    counts = _checkpointed(counts)
+    counts = checkpointed(counts)
     key = F.col(value).cast(T.DoubleType())
     keyed = counts.withColumn("_v", -key if descending else key)
     n_buckets = _bucket_count(df)
@@ -153,7 +147,7 @@ def row_numbers(df: DataFrame, order: list, name: str = "row_number",
     """
     parts = _bucket_count(df)
     ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    ranged = _checkpointed(ranged)
+    ranged = checkpointed(ranged)
     local = ranged.withColumn(
         "_local_n", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from souk.functions.columns import folded
 from souk.plans.reports import DEC22, customer_ltv
 from souk.sources.store import Store
+from souk.session import checkpointed
 
 # Resolution of the hash used to draw samples.
 _SAMPLE_SCALE = 1 << 40
@@ -62,7 +63,7 @@ def approx_top_products(store: Store, share: float = 0.01, error: float = 0.001)
     per_product = store.rows("order_items", ["order_item_id", "product_id", "quantity"]).where(
         (F.col("quantity") > 0) & F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.sum(F.col("quantity").cast(T.LongType())).alias("est_units"))
-    per_product = per_product.checkpoint(eager=True)
+    per_product = checkpointed(per_product)
     total = per_product.agg(F.sum("est_units")).first()[0] or 0
     return per_product.where(F.col("est_units") >= F.lit(share * total)).select(
         "product_id", "est_units")

@@ -29,6 +29,7 @@ from souk.operators.ranking import dense_value_ranks, row_numbers
 from souk.operators.skew import weighted_lookup_join
 from souk.plans.reports import DEC22, pct_change
 from souk.sources.store import Store
+from souk.session import checkpointed
 
 DOUBLE = T.DoubleType()
 
@@ -73,7 +74,7 @@ def seller_revenue_ranks(store: Store) -> DataFrame:
     of distinct nets, and row numbers from a range partitioning on
     (net, seller id).
     """
-    per_seller = seller_net_revenue(store).checkpoint(eager=True)
+    per_seller = checkpointed(seller_net_revenue(store))
     ranks = dense_value_ranks(per_seller, "net_seller_revenue", descending=True)
     totals = ranks.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("d")).first()
     non_null, distinct = int(totals["n"] or 0), int(totals["d"] or 0)

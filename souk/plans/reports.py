@@ -26,6 +26,7 @@ from souk.functions.columns import (
 from souk.operators.ranking import percent_rank_of, value_ranks
 from souk.operators.skew import weighted_lookup_join
 from souk.sources.store import Store
+from souk.session import checkpointed
 
 DEC22 = T.DecimalType(22, 2)
 
@@ -216,9 +217,9 @@ def customer_ltv_percent_rank(store: Store, status: str = "delivered") -> DataFr
     customers broadcasts the few values held by very many customers (such as
     zero) rather than sending all of their customers to one task.
     """
-    ltv = customer_ltv(store, status).checkpoint(eager=True)
+    ltv = checkpointed(customer_ltv(store, status))
     ranks = value_ranks(ltv, "lifetime_value").withColumn("pct_rank", percent_rank_of())
-    ranks = ranks.checkpoint(eager=True)
+    ranks = checkpointed(ranks)
     joined = weighted_lookup_join(
         ltv, ranks, key="lifetime_value", weight="rows", total="total_rows",
         payload=["pct_rank"], spread=["customer_id"])

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from souk.functions.columns import money_zero, status_is
 from souk.plans.reports import DEC22
-from souk.session import work_root
+from souk.session import checkpointed
 from souk.sources.store import Store
 
 
@@ -53,8 +53,7 @@ def customer_segments_kmeans(store: Store, k: int = 4, seed: int = 42, max_iter:
     Columns: customer_id, segment, recency_days, frequency, monetary.
     """
     features = rfm_features(store)
-    work_root(store.spark)
-    features = features.checkpoint(eager=True)
+    features = checkpointed(features)
     prepared = features.select(
         "*",
         F.log1p(F.col("recency_days").cast(T.DoubleType())).alias("_r"),

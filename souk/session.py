@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,3 +62,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared work folder and read back, cutting its lineage.
+
+    Used for intermediate results that are read more than once, so they are
+    neither recomputed nor held in executor memory, and survive the loss of
+    executors.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.session import work_root
+from souk.session import checkpointed
 from souk.sources.schemas import LOAD_ORDER, SCHEMAS
 from souk.sources.store import Store
 
@@ -82,8 +82,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> tuple[DataFram
     reader = spark.read.schema(with_corrupt)
     for key, value in READ_OPTIONS.items():
         reader = reader.option(key, value)
-    work_root(spark)
-    parsed = reader.csv(path).checkpoint(eager=True)
+    parsed = checkpointed(reader.csv(path))
     rows = parsed.where(F.col(CORRUPT).isNull()).select(*[
         F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
