@@ -42,7 +42,8 @@ def approx_distinct_buyers_per_seller(store: Store, relative_sd: float = 0.01) -
     HyperLogLog++ sketches per seller merge map-side, so a seller with a
     third of all lines costs no more than any other.
     """
-    lines = store.rows("order_items", ["order_item_id", "order_id", "seller_id"]).where(
+    lines = store.rows("order_items", ["order_item_id", "order_id", "seller_id"],
+                       by="order_id").where(
         F.col("seller_id").isNotNull())
     buyers = store.rows("shop_orders").select("order_id", "customer_id").where(
         F.col("customer_id").isNotNull())

@@ -34,8 +34,9 @@ from souk.session import checkpointed
 DOUBLE = T.DoubleType()
 
 
-def _lines(store: Store, *cols: str) -> DataFrame:
-    return store.rows("order_items", ["order_item_id", *cols])
+def _lines(store: Store, *cols: str, by: str | None = None) -> DataFrame:
+    """Distinct order lines narrowed to ``cols``; see ``Store.rows`` for ``by``."""
+    return store.rows("order_items", ["order_item_id", *cols], by=by)
 
 
 def order_first_dates(store: Store, delivered_only: bool = False,
@@ -220,7 +221,7 @@ def sales_velocity(store: Store, as_of: str | dt.date = "2026-07-01", days: int
     dated = order_first_dates(store).select(
         "order_id", F.to_date("order_date").alias("_day")).where(
         (F.col("_day") > start) & (F.col("_day") <= end))
-    units = _lines(store, "order_id", "product_id", "quantity").join(dated, "order_id").groupBy(
+    units = _lines(store, "order_id", "product_id", "quantity", by="order_id").join(dated, "order_id").groupBy(
         "product_id").agg(F.sum(F.col("quantity").cast(T.LongType())).alias("units"))
     stock = store.raw("products").groupBy("product_id").agg(
         F.min("stock_quantity").alias("stock_quantity"))
@@ -239,7 +240,7 @@ def category_growth(store: Store, status: str = "delivered") -> DataFrame:
     category's previous month."""
     months = order_first_dates(store, delivered_only=True, status=status).select(
         "order_id", month_label("order_date").alias("month"))
-    per_product = _lines(store, "order_id", "product_id", "line_total").join(
+    per_product = _lines(store, "order_id", "product_id", "line_total", by="order_id").join(
         months, "order_id").groupBy("product_id", "month").agg(
         F.sum("line_total").alias("_revenue"))
     product_categories = store.rows("products", ["product_id", "category_id"]).where(
@@ -328,7 +329,7 @@ def co_purchased_products(store: Store, min_orders: int = 5) -> DataFrame:
     combined map-side, so a pair of best sellers meeting in very many orders
     is summed in every task before the shuffle.
     """
-    baskets = _lines(store, "order_id", "product_id").where(
+    baskets = _lines(store, "order_id", "product_id", by="order_id").where(
         F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
         "order_id", "product_id").distinct()
     a = baskets.select("order_id", F.col("product_id").alias("product_a"))
@@ -404,7 +405,7 @@ def refund_totals_by_month(store: Store) -> DataFrame:
 
 def multi_seller_orders(store: Store) -> DataFrame:
     """Per month, the orders whose lines come from two or more sellers."""
-    sellers_per_order = _lines(store, "order_id", "seller_id").where(
+    sellers_per_order = _lines(store, "order_id", "seller_id", by="order_id").where(
         F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.countDistinct("seller_id").alias("_sellers"))
     months = order_first_dates(store).select("order_id", month_label("order_date").alias("month"))
@@ -419,7 +420,7 @@ def multi_seller_orders(store: Store) -> DataFrame:
 
 def basket_size_stats(store: Store) -> DataFrame:
     """Per month: average lines, units and value per order, and the largest basket."""
-    baskets = _lines(store, "order_id", "quantity", "line_total").where(
+    baskets = _lines(store, "order_id", "quantity", "line_total", by="order_id").where(
         F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.col("quantity").cast(T.LongType())).alias("_units"),
@@ -510,7 +511,7 @@ def unverified_reviews(store: Store) -> DataFrame:
     """Reviews whose author never ordered the reviewed product (any status)."""
     buyers = store.raw("shop_orders").select("order_id", "customer_id").where(
         F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()).distinct()
-    bought = _lines(store, "order_id", "product_id").where(
+    bought = _lines(store, "order_id", "product_id", by="order_id").where(
         F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
     purchases = bought.join(buyers, "order_id").select("customer_id", "product_id").distinct()
     reviews = store.rows("reviews").where(

@@ -58,7 +58,8 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def store_order_totals(store: Store) -> DataFrame:
     """Order totals derived from the store's distinct lines."""
-    return order_totals(store.rows("order_items", ["order_item_id", "order_id", "line_total"]))
+    return order_totals(
+        store.rows("order_items", ["order_item_id", "order_id", "line_total"], by="order_id"))
 
 
 def compute_commissions(lines: DataFrame, rate: Decimal | str = RATE) -> DataFrame:
@@ -79,7 +80,8 @@ def store_commissions(store: Store, rate: Decimal | str = RATE) -> DataFrame:
 
 def reconcile_order_totals(store: Store) -> DataFrame:
     """Orders whose stored total is missing or differs from the sum of their lines."""
-    sums = store.rows("order_items", ["order_item_id", "order_id", "line_total"]).where(
+    sums = store.rows("order_items", ["order_item_id", "order_id", "line_total"],
+                      by="order_id").where(
         F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.coalesce(F.sum("line_total"), money_zero()).alias("_sum"),
         F.count(F.lit(1)).alias("_lines"))

@@ -29,19 +29,26 @@ class Store:
     """A bundle of the store's tables, by name."""
 
     def __init__(self, spark: SparkSession, frames: Mapping[str, DataFrame] | None = None,
-                 root: str | None = None):
+                 root: str | None = None, distinct: bool = False):
         self.spark = spark
         self.root = root
+        self.distinct = distinct
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Store:
-        """The store whose tables lie in ``root`` as ``<table>.parquet``."""
-        return cls(spark, root=root)
+    def open(cls, spark: SparkSession, root: str, distinct: bool = False) -> Store:
+        """The store whose tables lie in ``root`` as ``<table>.parquet``.
+
+        ``distinct=True`` declares that no table repeats a row, as with the
+        tables ``load_tables`` writes; reports then skip the de-duplication
+        shuffle, which on raw exports is a full shuffle of every table read.
+        """
+        return cls(spark, root=root, distinct=distinct)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Store:
-        return cls(spark, frames=frames)
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame],
+                    distinct: bool = False) -> Store:
+        return cls(spark, frames=frames, distinct=distinct)
 
     def raw(self, table: str) -> DataFrame:
         """The table as stored, repeats and all."""
@@ -66,6 +73,8 @@ class Store:
         """
         df = self.raw(table)
         cols = list(columns) if columns is not None else None
+        if self.distinct:
+            return df.select(*cols) if cols is not None else df
         if table in KEY_IDENTIFIES_ROW:
             key = PRIMARY_KEYS[table]
             if cols is not None:
@@ -82,7 +91,7 @@ class Store:
         """A copy of the store with one table replaced."""
         frames = dict(self._frames)
         frames[table] = df
-        return Store(self.spark, frames=frames, root=self.root)
+        return Store(self.spark, frames=frames, root=self.root, distinct=self.distinct)
 
     def tables(self) -> dict[str, DataFrame]:
         """All nine tables as stored."""

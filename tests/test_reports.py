@@ -82,3 +82,11 @@ def test_repeated_rows_count_once(spark):
     got = as_tuples(reports.top_sellers(store))
     assert got[0] == ("Acme, Inc.", 3, D("1100.00"), D("132.00"), D("968.00"))
     assert sorted(as_tuples(reports.customer_ltv(store)))[0] == (1, D("600.00"))
+
+
+def test_store_declared_distinct_gives_the_same_reports(spark):
+    plain = golden_store(spark)
+    declared = type(plain).from_frames(spark, plain.tables(), distinct=True)
+    for report in (reports.top_sellers, reports.category_performance, reports.city_revenue,
+                   reports.customer_ltv_tiers, reports.stockout_risk):
+        assert as_tuples(report(plain)) == as_tuples(report(declared)), report.__name__
