@@ -103,6 +103,10 @@ def category_growth(spark: SparkSession, root: str) -> DataFrame:
     return insights.category_growth(_store(spark, root))
 
 
+def seller_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_monthly_growth(_store(spark, root))
+
+
 def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
     return insights.product_return_rates(_store(spark, root))
 

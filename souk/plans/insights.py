@@ -253,6 +253,27 @@ def category_growth(store: Store, status: str = "delivered") -> DataFrame:
         pct_change(F.col("revenue"), previous).alias("mom_pct_change"))
 
 
+def seller_monthly_growth(store: Store, status: str = "delivered") -> DataFrame:
+    """Monthly delivered line revenue per seller, with the change from the
+    seller's previous month that has revenue rows.
+
+    A line counts when its order has a delivered row with a date, in the
+    month of the earliest such row. The window runs over one seller's months,
+    bounded by the calendar, never over all sellers at once.
+    """
+    months = order_first_dates(store, delivered_only=True, status=status).select(
+        "order_id", month_label("order_date").alias("month"))
+    monthly = _lines(store, "order_id", "seller_id", "line_total", by="order_id").where(
+        F.col("seller_id").isNotNull()).join(months, "order_id").groupBy(
+        "seller_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("line_total").cast(DEC22).alias("revenue"))
+    previous = F.lag("revenue").over(Window.partitionBy("seller_id").orderBy("month"))
+    return monthly.select(
+        "seller_id", "month", F.col("lines").cast(T.LongType()).alias("lines"), "revenue",
+        pct_change(F.col("revenue"), previous).alias("mom_pct_change"))
+
+
 def product_return_rates(store: Store) -> DataFrame:
     """Return rows per line for every product that has sold."""
     returned = store.rows(
