@@ -377,6 +377,17 @@ def _day_start(day: str | dt.date):
     return F.lit(f"{text} 00:00:00").cast(T.TimestampNTZType())
 
 
+def matched_rows(store: Store, table: str, other: DataFrame, on: str) -> DataFrame:
+    """Distinct rows of ``table`` joined, inner, with ``other`` (one row per ``on``).
+
+    A joined row is its table row plus values fixed by the key, so removing
+    repeats after the join equals joining distinct rows; done this way, the
+    de-duplication touches only the rows that matched, not the whole table.
+    """
+    joined = store.raw(table).join(other, on)
+    return joined if store.distinct else joined.distinct()
+
+
 def dashboard_orders(store: Store, status: str, payment: str, start, end) -> DataFrame:
     """Distinct orders of one status and payment method from ``start`` 00:00 to
     ``end`` 00:00, both inclusive."""
@@ -401,8 +412,7 @@ def city_revenue(store: Store, status: str = "delivered", payment: str = "cod",
         F.sum("total_amount").alias("_revenue"),
         F.count("total_amount").alias("_valued"),
     )
-    customers = store.rows("customers", ["customer_id", "city"])
-    per_city = per_customer.join(customers, "customer_id").groupBy("city").agg(
+    per_city = matched_rows(store, "customers", per_customer, "customer_id").groupBy("city").agg(
         F.sum("_orders").alias("delivered_orders"),
         F.sum("_revenue").cast(DEC22).alias("revenue"),
         F.sum("_valued").alias("_valued"),
@@ -426,9 +436,8 @@ def city_country_revenue(store: Store, status: str = "delivered", payment: str =
         F.count(F.lit(1)).alias("_orders"),
         F.sum("total_amount").alias("_revenue"),
     )
-    customers = store.rows("customers", ["customer_id", "city", "country"]).select(
-        "customer_id", folded("city").alias("city"), folded("country").alias("country"))
-    return per_customer.join(customers, "customer_id").groupBy("city", "country").agg(
+    matched = matched_rows(store, "customers", per_customer, "customer_id")
+    return matched.groupBy(folded("city").alias("city"), folded("country").alias("country")).agg(
         F.sum("_orders").cast(T.LongType()).alias("delivered_orders"),
         F.sum("_revenue").cast(DEC22).alias("revenue"),
     )
