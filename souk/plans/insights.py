@@ -1,4 +1,4 @@
-"""Store analytics beyond the six classic reports: rankings, product and
+"""Store analytics beyond the six business reports: rankings, product and
 category performance, order mixes, customer behaviour and data anomalies.
 
 Conventions shared by all of them: exactly repeated rows count once; every

@@ -147,14 +147,16 @@ def _category_report(per_product: DataFrame, revenue, rating_num, rating_den) ->
 
 
 def category_performance(store: Store) -> DataFrame:
-    """Products, revenue, average rating and return rate per category, with
-    the join fan-out of the classic report.
-
-    The classic report left-joins lines, reviews and returns to products in
-    one statement, so each line's total is counted once per review of its
-    product and once per return of the line, and each rating once per joined
-    line row. The same numbers are produced here from per-product aggregates,
-    without materialising that fan-out.
+    """Products, revenue, average rating and return rate per category, as
+    the store's long-standing category report defines them.
+
+    That definition left-joins lines, reviews and returns to products in one
+    statement, so each line's total counts once per review of its product and
+    once per return of the line, and each rating once per joined line row.
+    Dashboards compare against those figures, so they are kept; the same
+    numbers are produced here from per-product aggregates, without
+    materialising the fan-out. ``category_performance_corrected`` gives the
+    true figures.
     """
     p = _category_inputs(store)
     review_mult = F.greatest(F.coalesce("review_rows", F.lit(0)), F.lit(1))

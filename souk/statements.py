@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("souk.plans", "souk.sources", "souk.streaming")
+PACKAGES = ("souk.plans", "souk.sources")
 
 
 def result_sql(name: str) -> str | None:

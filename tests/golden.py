@@ -1,5 +1,7 @@
 """A tiny hand-made store whose report results are worked out by hand.
 
+Every name, email and figure in it is made up for the tests.
+
 It pins thresholds, ties, NULL groups and the join fan-out of the category
 report. Columns no report reads get plain filler values.
 """

@@ -8,7 +8,7 @@ import math
 import os
 
 import pytest
-from oracle import duck
+from sql_check import duck
 
 from souk import Store
 from souk.plans import estimates, reports, segments

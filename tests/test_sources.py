@@ -33,6 +33,7 @@ def test_crlf_and_lf_read_the_same(spark, scratch_dir):
 
 
 def test_malformed_line_is_set_aside_with_its_text(spark, scratch_dir):
+    # A made-up file with one deliberately broken line.
     _write(scratch_dir, "part.csv", f"{HEADER}\n1,Audio\nzz,Kitchen\n".encode())
     rows, bad = csv_io.read_csv_table(spark, scratch_dir, "categories")
     assert [tuple(r) for r in rows.collect()] == [(1, "Audio")]

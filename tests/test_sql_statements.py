@@ -7,7 +7,7 @@ and repeated keys.
 import os
 
 import pytest
-from oracle import close, duck, first_difference, normalize
+from sql_check import close, duck, first_difference, normalize
 
 from souk import jobs
 from souk.statements import result_sql, result_sql_names
