@@ -53,3 +53,34 @@ def weighted_lookup_join(big: DataFrame, lookup: DataFrame, key: str, weight: st
         *big.columns,
         *[F.coalesce(F.col(f"_hot_{c}"), F.col(f"_cold_{c}")).alias(c) for c in payload])
     return out
+
+
+def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, payload: Sequence[str],
+                     spread: Sequence[str], how: str = "inner", parts: int | None = None,
+                     weights_from: DataFrame | None = None) -> DataFrame:
+    """Join ``payload`` columns of ``lookup`` (at most one row per ``key``) onto ``big``.
+
+    The rows per key are counted first (one pass over the key column,
+    combined map-side); keys holding more than ``1 / parts`` of the rows then
+    take the broadcast-and-salt path of ``weighted_lookup_join``. The counts
+    only decide balance, never the result, so ``weights_from`` may give a
+    cheaper source of the key column (such as the table before
+    de-duplication). ``how`` is ``inner`` (rows without a lookup row are
+    dropped) or ``left``.
+    """
+    source = weights_from if weights_from is not None else big
+    counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    weighted = lookup.select(key, *payload).withColumn("_found", F.lit(True)).join(
+        counts, key, "left").select(
+        key, *payload, "_found",
+        F.coalesce(F.col("_rows"), F.lit(0)).alias("_rows"),
+        F.lit(total).alias("_total"))
+    joined = weighted_lookup_join(big, weighted, key=key, weight="_rows", total="_total",
+                                  payload=[*payload, "_found"], spread=spread, parts=parts)
+    if how == "inner":
+        joined = joined.where(F.col("_found").isNotNull())
+    elif how != "left":
+        raise ValueError(f"unsupported join type {how!r}")
+    return joined.drop("_found")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions.columns import dec, folded, money_zero, month_label
+from souk.operators.skew import skew_safe_lookup
 from souk.plans.insights import order_first_dates
 from souk.plans.reports import DEC22
 from souk.sources.schemas import COMMISSION_RATE
@@ -33,13 +34,17 @@ def price_order_lines(store: Store) -> DataFrame:
     and ``line_total = unit_price * quantity``.
 
     Lines whose product has no row drop out; stored prices, totals and
-    sellers of the lines are ignored. Every line meets its product in a
-    shuffle join on product id; adaptive execution splits the partitions of
-    best-selling products across tasks.
+    sellers of the lines are ignored. Every line needs its own product row,
+    so the join cannot be aggregated first; instead the few best-selling
+    products are broadcast and their lines salted across tasks, and the rest
+    meet their products in a shuffle join.
     """
     lines = store.rows("order_items", ["order_item_id", "order_id", "product_id", "quantity"])
     products = store.rows("products", ["product_id", "seller_id", "price"])
-    return lines.join(products, "product_id").select(
+    priced = skew_safe_lookup(lines, products, "product_id", ["seller_id", "price"],
+                              spread=["order_item_id"],
+                              weights_from=store.raw("order_items").select("product_id"))
+    return priced.select(
         "order_item_id", "order_id", "product_id",
         "seller_id",
         F.col("price").alias("unit_price"),
@@ -181,13 +186,15 @@ def order_facts(store: Store) -> DataFrame:
         F.sum("refund_amount").cast(T.DecimalType(20, 2)).alias("refund_amount"))
     categories = store.raw("products").where(F.col("product_id").isNotNull()).groupBy(
         "product_id").agg(F.min("category_id").alias("category_id"))
+    lines = skew_safe_lookup(lines, categories, "product_id", ["category_id"],
+                             spread=["order_item_id"], how="left",
+                             weights_from=store.raw("order_items").select("product_id"))
     orders = store.rows("shop_orders").select(
         "order_id", "customer_id", "order_date", folded("order_status").alias("order_status"))
     return (
         lines.join(charged, "order_item_id", "left")
         .join(returned, "order_item_id", "left")
         .join(orders, "order_id", "left")
-        .join(categories, "product_id", "left")
         .select(
             "order_item_id", "order_id", "product_id", "seller_id", "quantity", "line_total",
             "customer_id", "order_date", "order_status", "category_id", "commission_amount",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk.operators.ranking import dense_value_ranks, row_numbers, value_ranks
-from souk.operators.skew import weighted_lookup_join
+from souk.operators.skew import skew_safe_lookup, weighted_lookup_join
 
 
 def _values(n=2000, seed=3):
@@ -69,3 +69,13 @@ def test_weighted_lookup_join_equals_plain_join(spark, skewed):
     want = skewed.join(lookup.select("v", "label"), "v", "left").select("id", "v", "label")
     assert sorted(map(tuple, got.select("id", "v", "label").collect()), key=repr) == \
         sorted(map(tuple, want.collect()), key=repr)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_skew_safe_lookup_equals_plain_join(spark, skewed, how):
+    lookup = spark.createDataFrame([(v, f"label{v}") for v in range(0, 200)],
+                                   "v long, label string")
+    got = skew_safe_lookup(skewed, lookup, "v", ["label"], spread=["id"], how=how, parts=8)
+    want = skewed.join(lookup, "v", how).select("id", "v", "label")
+    assert sorted(map(tuple, got.select("id", "v", "label").collect()), key=repr) == \
+        sorted(map(tuple, want.collect()), key=repr)
