@@ -79,6 +79,7 @@ def compute_commissions(lines: DataFrame, rate: Decimal | str = RATE) -> DataFra
 
 
 def store_commissions(store: Store, rate: Decimal | str = RATE) -> DataFrame:
+    """The commission of every distinct line of the store."""
     return compute_commissions(
         store.rows("order_items", ["order_item_id", "seller_id", "line_total"]), rate)
 

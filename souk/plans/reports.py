@@ -392,9 +392,19 @@ def matched_rows(store: Store, table: str, other: DataFrame, on: str) -> DataFra
 
 def dashboard_orders(store: Store, status: str, payment: str, start, end) -> DataFrame:
     """Distinct orders of one status and payment method from ``start`` 00:00 to
-    ``end`` 00:00, both inclusive."""
+    ``end`` 00:00, both inclusive.
+
+    On the orders layout (which adds ``order_day``) the filter also ranges
+    over the day, and the status and payment tests prune partition folders.
+    """
     orders = store.rows("shop_orders")
     in_range = F.col("order_date").between(_day_start(start), _day_start(end))
+    if "order_day" in orders.columns:
+        # A date range on the laid-out day column lets the scan skip row groups,
+        # which a range on the timestamp alone does not.
+        days = F.col("order_day").between(F.lit(str(start)).cast(T.DateType()),
+                                          F.lit(str(end)).cast(T.DateType()))
+        in_range = days & in_range
     return orders.where(
         in_range & status_is("order_status", status) & status_is("payment_method", payment))
 

@@ -70,6 +70,7 @@ def read_orders_layout(spark: SparkSession, path: str) -> DataFrame:
 
 
 def layout_orders(orders: DataFrame, path: str) -> DataFrame:
+    """Write the orders layout at ``path`` and return it read back."""
     write_orders_layout(orders, path)
     return read_orders_layout(orders.sparkSession, path)
 
@@ -84,9 +85,11 @@ def write_customers_layout(customers: DataFrame, path: str) -> None:
 
 
 def read_customers_layout(spark: SparkSession, path: str) -> DataFrame:
+    """Read the customers layout back with its declared columns."""
     return spark.read.schema(SCHEMAS["customers"]).parquet(path)
 
 
 def layout_customers(customers: DataFrame, path: str) -> DataFrame:
+    """Write the customers layout at ``path`` and return it read back."""
     write_customers_layout(customers, path)
     return read_customers_layout(customers.sparkSession, path)

@@ -8,8 +8,15 @@ import pytest
 from golden import golden_store
 from pyspark.sql import functions as F
 
+from souk import Store
+from souk.plans import reports
 from souk.sources import csv_io
-from souk.sources.layout import layout_customers, layout_orders
+from souk.sources.layout import (
+    layout_customers,
+    layout_orders,
+    read_orders_layout,
+    write_orders_layout,
+)
 from souk.sources.schemas import SCHEMAS
 
 HEADER = "category_id,category_name"
@@ -114,3 +121,11 @@ def test_customers_layout_clusters_by_city(spark, scratch_dir):
     back = layout_customers(customers, f"{scratch_dir}/c")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         map(tuple, customers.distinct().collect()), key=repr)
+
+
+def test_dashboard_on_the_layout_gives_the_same_cities(spark, scratch_dir, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    store = Store.open(spark, root)
+    write_orders_layout(store.raw("shop_orders"), f"{scratch_dir}/orders")
+    laid = store.with_table("shop_orders", read_orders_layout(spark, f"{scratch_dir}/orders"))
+    assert reports.city_revenue(laid).collect() == reports.city_revenue(store).collect()
