@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from souk.functions.columns import folded
 from souk.sources.schemas import SCHEMAS
 
-ORDER_COLUMNS = SCHEMAS["shop_orders"].fieldNames() + ["order_day"]
 # Stored instead of an empty string in a partition folder name, where Spark
 # would otherwise read it back as null.
 EMPTY_MARK = "__empty__"
