@@ -305,7 +305,10 @@ def top_customers(store: Store, n: int = 10, status: str = "delivered") -> DataF
     """The customers with the highest lifetime value, with their name."""
     top = customer_ltv(store, status).orderBy(
         F.col("lifetime_value").desc(), "customer_id").limit(n)
-    names = store.raw("customers").groupBy("customer_id").agg(F.min("full_name").alias("full_name"))
+    # Only the n winners are named: their ids (n rows) are broadcast to the
+    # customers scan instead of aggregating the names of every customer.
+    names = store.raw("customers").join(F.broadcast(top.select("customer_id")), "customer_id") \
+        .groupBy("customer_id").agg(F.min("full_name").alias("full_name"))
     return top.join(names, "customer_id", "left").select(
         "customer_id", "full_name", "lifetime_value").orderBy(
         F.col("lifetime_value").desc(), "customer_id")
