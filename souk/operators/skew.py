@@ -22,7 +22,7 @@ _SALT_RANGE = 1 << 16
 def weighted_lookup_join(big: DataFrame, lookup: DataFrame, key: str, weight: str,
                          total: str, payload: Sequence[str], spread: Sequence[str],
                          parts: int | None = None) -> DataFrame:
-    """Left-join ``payload`` columns of ``lookup`` (one row per ``key``) onto ``big``.
+    """Left-join ``payload`` columns of ``lookup`` (few rows per ``key``) onto ``big``.
 
     ``weight`` is the number of ``big`` rows holding the key and ``total`` the
     number of all ``big`` rows; ``spread`` columns of ``big`` vary within a
@@ -58,7 +58,8 @@ def weighted_lookup_join(big: DataFrame, lookup: DataFrame, key: str, weight: st
 def skew_safe_lookup(big: DataFrame, lookup: DataFrame, key: str, payload: Sequence[str],
                      spread: Sequence[str], how: str = "inner", parts: int | None = None,
                      weights_from: DataFrame | None = None) -> DataFrame:
-    """Join ``payload`` columns of ``lookup`` (at most one row per ``key``) onto ``big``.
+    """Join ``payload`` columns of ``lookup`` (few rows per ``key``; every
+    matching row is joined) onto ``big``.
 
     The rows per key are counted first (one pass over the key column,
     combined map-side); keys holding more than ``1 / parts`` of the rows then

@@ -26,7 +26,7 @@ from souk.functions.columns import (
     status_is,
 )
 from souk.operators.ranking import dense_value_ranks, row_numbers
-from souk.operators.skew import weighted_lookup_join
+from souk.operators.skew import skew_safe_lookup, weighted_lookup_join
 from souk.plans.reports import DEC22, pct_change
 from souk.sources.store import Store
 from souk.session import checkpointed
@@ -548,7 +548,11 @@ def date_anomalies(store: Store) -> DataFrame:
         "order_id", "customer_id", F.to_date("order_date").alias("_day"))
     signups = store.raw("customers").select("customer_id", "signup_date").where(
         F.col("customer_id").isNotNull() & F.col("signup_date").isNotNull()).distinct()
-    early_orders = orders.join(signups, "customer_id").where(
+    # Orders meet their customer's signup dates one by one; a customer with
+    # very many orders is broadcast and its orders salted across tasks.
+    early_orders = skew_safe_lookup(
+        orders, signups, "customer_id", ["signup_date"], spread=["order_id", "_day"],
+        weights_from=store.raw("shop_orders").select("customer_id")).where(
         F.col("_day") < F.col("signup_date")).select(
         F.lit("order_before_signup").alias("issue"),
         F.col("order_id").alias("row_id"),
