@@ -141,6 +141,12 @@ def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
     return insights.product_return_rates(_store(spark, root))
 
 
+def seller_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per line seller: lines sold, return rows on them, the return rate in percent and the
+    refunds paid."""
+    return insights.seller_return_rates(_store(spark, root))
+
+
 def return_reasons_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Returns and refunds per product category and normalised return reason."""
     return insights.return_reasons_by_category(_store(spark, root))

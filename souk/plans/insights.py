@@ -292,6 +292,31 @@ def product_return_rates(store: Store) -> DataFrame:
     )
 
 
+def seller_return_rates(store: Store) -> DataFrame:
+    """Per line seller: lines sold, return rows on them, the return rate in
+    percent and the refunds paid, every order status.
+
+    Returns are counted per line where the lines are already partitioned by
+    line id, then summed per seller with map-side partial aggregation.
+    """
+    returned = store.rows(
+        "item_returns", ["return_id", "order_item_id", "refund_amount"],
+        by="order_item_id").groupBy("order_item_id").agg(
+        F.count(F.lit(1)).alias("_returns"), F.sum("refund_amount").alias("_refund"))
+    per_seller = _lines(store, "seller_id").where(F.col("seller_id").isNotNull()).join(
+        returned, "order_item_id", "left").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("_returns"), F.lit(0)).alias("return_rows"),
+        F.sum("_refund").alias("refund_total"))
+    return per_seller.select(
+        "seller_id",
+        F.col("lines").cast(T.LongType()).alias("lines"),
+        F.col("return_rows").cast(T.LongType()).alias("return_rows"),
+        ratio_half_up(F.col("return_rows"), F.col("lines"), times=100)
+        .cast(T.DecimalType(10, 2)).alias("return_rate_pct"),
+        F.col("refund_total").cast(T.DecimalType(20, 2)).alias("refund_total"))
+
+
 def return_reasons_by_category(store: Store) -> DataFrame:
     """Returns and refunds per product category and normalised return reason."""
     returns = store.rows(
