@@ -43,7 +43,8 @@ def test_dashboard_pushes_the_date_range_into_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date," in plan
 
 
-@pytest.mark.parametrize("name", ["customer_ltv_percent_rank", "seller_revenue_ranks"])
+@pytest.mark.parametrize("name", ["customer_ltv_percent_rank", "seller_revenue_ranks",
+                                  "assign_ids"])
 def test_ranks_do_not_depend_on_partitioning(spark, data_dir, name):
     root = os.path.join(data_dir, "sf0.01")
     job = getattr(jobs, name)
