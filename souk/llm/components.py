@@ -1,0 +1,44 @@
+"""Connected components of a link table, by alternating star operations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from souk.llm.frames import stored
+
+
+def _hang_on_smallest(edges: DataFrame) -> DataFrame:
+    """Each edge ``(u, v)`` with the smallest ``v`` of its ``u``, counted map-side."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return edges.join(least, "u")
+
+
+def connected(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``id`` and ``component`` (the smallest id reachable) for every id in ``links``.
+
+    Links are undirected; repeated ones and loops change nothing, links with a
+    null end are ignored. The neighbours of a node above it are hung on the
+    smallest node it knows, then those below it, until only stars are left: a
+    number of steps that grows with the logarithm of the longest path, each one
+    aggregation and one join. No component is ever gathered in one place.
+    """
+    loops = links.select(F.explode(F.array(a, b)).alias("id")).distinct()
+    edges = links.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    edges, before = stored(edges, "links"), None
+    while True:
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _hang_on_smallest(both).where("v > u").select(
+            F.col("v").alias("u"), F.least("m", "u").alias("v"))
+        # A smallest node's larger neighbours keep their edge to it above.
+        small = _hang_on_smallest(large.distinct())
+        hung = small.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(
+            small.select("u", F.col("m").alias("v"))).distinct()
+        edges = stored(hung, "links")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    stars = edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    return loops.join(stars, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
