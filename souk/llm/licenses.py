@@ -1,7 +1,8 @@
 """Naming the licence that a notice in a text states.
 
 A block that speaks of licensing is compressed with Zstandard several times,
-each time with one licence wording as the compressor's dictionary. The wording
+each time with one licence wording as the compressor's dictionary; both are
+lower-case words with one blank between them. The wording
 that saves most bytes is the likeliest source. It counts only if the block's
 words then differ from it in few places; those differences are reported.
 """
@@ -67,8 +68,9 @@ class LicenseMatcher:
         self.plain = zstandard.ZstdCompressor(level=3)
         self.known = []
         for name, wording in wordings:
-            primer = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.known.append((name, _words(wording), zstandard.ZstdCompressor(level=3, dict_data=primer)))
+            words = _words(wording)
+            primer = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.known.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=primer)))
 
     def notices(self, text: str) -> Iterator[tuple[int, int, str | None, int, int, str]]:
         """``(start, end, license, saved bytes, changed words, differences)`` per notice, left to right."""
@@ -80,17 +82,17 @@ class LicenseMatcher:
             for stop in _START.finditer(text, max(done, cue.start() - 400), cue.start()):
                 begin = stop.end()
             best = None
-            sizes: dict[int, tuple[int, int]] = {}
+            blocks: dict[int, tuple[int, bytes, int]] = {}
             for name, words, compressor in self.known:
-                if len(words) not in sizes:
+                if len(words) not in blocks:
                     end = cue.end()
                     for n, word in enumerate(_WORD.finditer(text, begin), 1):
                         end = word.end()
                         if n >= len(words):
                             break
-                    sizes[len(words)] = end, len(self.plain.compress(text[begin:end].encode("utf-8", "replace")))
-                end, alone = sizes[len(words)]
-                block = text[begin:end].encode("utf-8", "replace")
+                    block = " ".join(_words(text[begin:end])).encode("utf-8", "replace")
+                    blocks[len(words)] = end, block, len(self.plain.compress(block))
+                end, block, alone = blocks[len(words)]
                 saved = alone - len(compressor.compress(block))
                 rank = (saved / len(block), len(words))
                 if best is None or rank > best[0]:

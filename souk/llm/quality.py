@@ -154,7 +154,7 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
                                   payload=["path_rate"], spread=["salt"])
     text = F.col(f"row.`{text_col}`")
     prior = F.log(F.col("path_rate") / (1 - F.col("path_rate")))
-    blank = text.isNull() | (F.length(F.trim(text)) == 0)
+    blank = ~F.coalesce(text, F.lit("")).rlike(r"\S")
     new = ("evidence", "site_rate", "quality", "accepted")
     return placed.withColumn("evidence", model.evidence(text)).withColumn(
         "quality", F.when(blank, 0.0).otherwise(chance(F.col("evidence") + prior))).select(
