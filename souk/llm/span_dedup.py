@@ -21,8 +21,8 @@ from souk.operators.skew import weighted_lookup_join
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
-#: In a sentence of more words than this, about every eighth word also ends a piece.
-LONG = 40
+#: A sentence has no more words than this.
+LONGEST = 32
 
 
 def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,20 +31,22 @@ def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text's end).
 
     A sentence ends with a word that ends in a full stop, exclamation or
-    question mark, or at a line feed. Very long ones are cut at words picked by
-    their hash, so a passage without marks is cut alike wherever it stands.
+    question mark, or at a line feed. About every fourth other word, picked by its
+    hash, ends one too: a passage is cut alike wherever it stands, also one that
+    begins within a sentence or has few marks. What is left of over ``LONGEST``
+    words, such as one word repeated, is cut by counting.
     """
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     words, starts, ends = word_spans(raw)
     if not len(words):
         return words, np.zeros(1, np.int64), np.zeros(1, np.int64)
     lines = np.cumsum(raw == 10)
-    last = _ENDS[raw[ends - 1]]
+    last = _ENDS[raw[ends - 1]] | (words & np.uint64(3) == 0)
     last[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
     last[-1] = True
     sizes = np.diff(np.append(-1, np.flatnonzero(last)))
-    if sizes.max() > LONG:
-        last |= np.repeat(sizes > LONG, sizes) & (words & np.uint64(7) == 0)
+    begins = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    last |= (np.arange(len(last)) - begins) % LONGEST == LONGEST - 1
     first = np.append(0, np.flatnonzero(last) + 1)
     return words, first, np.append(starts[first[:-1]], len(raw))
 
