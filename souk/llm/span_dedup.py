@@ -2,8 +2,8 @@
 
 From every sentence on, the shortest run of several sentences with enough words
 is hashed. Runs with the same hash are repeats of one passage wherever they
-stand. The first run, by document id and position, keeps its sentences; those
-that any other run covers are removed.
+stand. The first of them, by document id and position, keeps its sentences;
+those that any other run covers are removed.
 """
 
 from __future__ import annotations
@@ -69,45 +69,46 @@ def dedupe_spans(docs: DataFrame, min_sentences: int = 3, min_words: int = 20,
 
     Words are compared with A-Z lower-cased; blanks between them don't matter.
     What is kept stays as written. A null text comes back null with no sentences.
-    Rows without an id are left whole. Rows that share an id and a text count as
-    one document, so repeated rows don't remove each other. Columns of ``docs``
-    named like the two new ones are replaced.
+    Rows without an id are compared with themselves only. Rows that share an id
+    count as one document, so repeated rows don't remove each other. Columns of
+    ``docs`` named like the two new ones are replaced.
 
-    Each run is one small row. Repeats are found by a map-side count, and a
-    passage that a large share of documents hold is broadcast back to them.
+    Each run is one small row per document; where it stands is found again when
+    the text is edited. Repeats are found by a map-side count, and a passage that
+    a large share of documents hold is broadcast back to them.
     """
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for doc, text in zip(batch["id"], batch["text"], strict=True):
-                words, first, _ = sentences(text)
-                keys, sizes = runs(words, first, min_sentences, min_words)
-                parts.append(pd.DataFrame({"id": doc, "at": np.arange(len(keys)), "size": sizes, "run": keys}))
-            yield pd.concat(parts)
+            own = [np.unique(runs(*sentences(text)[:2], min_sentences, min_words)[0]) for text in batch["text"]]
+            if own:
+                yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), [len(keys) for keys in own]),
+                                    "run": np.concatenate(own)})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = stored(texts.mapInPandas(hashed, f"id {id_type}, at int, size int, run long"), "sentence-runs")
-    place = F.struct("id", "at")
-    repeated = found.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+    held = stored(texts.mapInPandas(hashed, f"id {id_type}, run long"), "sentence-runs")
+    repeated = held.groupBy("run").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
     later = weighted_lookup_join(
-        found, repeated.withColumn("total", F.lit(found.count())), key="run", weight="n", total="total",
-        payload=["first"], spread=["id", "at"]).where(F.col("first") < place)
-    covered = later.groupBy("id").agg(F.collect_set(F.struct("at", "size")).alias("runs"))
+        held, repeated.withColumn("total", F.lit(held.count())), key="run", weight="n", total="total",
+        payload=["first"], spread=["id"]).where(F.col("first") < F.col("id"))
+    covered = later.groupBy("id").agg(F.collect_list("run").alias("runs"))
 
     @F.pandas_udf("text string, n_sentences int, n_removed int")
     def without(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
         out = []
-        for text, runs_gone in zip(texts, gone, strict=True):
-            _, first, offsets = sentences(text)
+        for text, held_before in zip(texts, gone, strict=True):
+            words, first, offsets = sentences(text)
+            keys, sizes = runs(words, first, min_sentences, min_words)
+            repeat = np.ones(len(keys), bool)
+            repeat[np.unique(keys, return_index=True)[1]] = False
+            if held_before is not None:
+                repeat |= np.isin(keys, held_before)
             count, removed = len(first) - 1, 0
-            if runs_gone is not None and len(runs_gone):
-                drop = np.zeros(count + 1, np.int64)
-                for run in runs_gone:
-                    drop[run["at"]] += 1
-                    drop[min(count, run["at"] + run["size"])] -= 1
-                keep = np.cumsum(drop[:-1]) == 0
+            if repeat.any():
+                begin = np.flatnonzero(repeat)
+                change = np.bincount(begin, minlength=count + 1) - np.bincount(begin + sizes[begin], minlength=count + 1)
+                keep = np.cumsum(change[:-1]) == 0
                 removed = int(count - keep.sum())
                 raw = text.encode("utf-8", "surrogatepass")
                 text = b"".join(
