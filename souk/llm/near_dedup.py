@@ -81,7 +81,11 @@ def forest_rows(sets: DataFrame) -> DataFrame:
 
 
 def neighbours(sets: DataFrame, reach: int) -> DataFrame:
-    """Distinct pairs ``a < b`` that stand within ``reach`` places in some order and share its prefix."""
+    """Distinct pairs ``a < b`` that stand within ``reach`` places in some order and share its prefix.
+
+    Where many more share the prefix, each order has closer neighbours to offer: only
+    those within half as many places count there.
+    """
     id_type = sets.schema["id"].dataType.simpleString()
 
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,9 +94,14 @@ def neighbours(sets: DataFrame, reach: int) -> DataFrame:
             rows = batch if tail is None else pd.concat([tail, batch])
             way, prefix, ids = (rows[c].to_numpy() for c in ("way", "prefix", "id"))
             fresh = 0 if tail is None else len(tail)
+            starts = np.flatnonzero(np.append(True, (way[1:] != way[:-1]) | (prefix[1:] != prefix[:-1])))
+            sizes = np.diff(np.append(starts, len(rows)))
+            dense = np.repeat(sizes > 4 * reach, sizes)
             for step in range(1, min(reach, len(rows) - 1) + 1):
                 same = (way[step:] == way[:-step]) & (prefix[step:] == prefix[:-step])
                 same[:max(0, fresh - step)] = False  # pairs within the tail are out already
+                if 2 * step > reach:
+                    same &= ~dense[step:]
                 a, b = ids[:-step][same], ids[step:][same]
                 if len(a):
                     yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
