@@ -113,6 +113,11 @@ def neighbours(sets: DataFrame, reach: int) -> DataFrame:
     return rows.mapInPandas(close, f"a {id_type}, b {id_type}").where("a < b").distinct()
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The distinct ids in ``pairs``, each column reduced before they meet."""
+    return pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct()).distinct()
+
+
 def centres(sets: DataFrame, close: DataFrame, pairs: DataFrame, reach: int, limit: float) -> DataFrame:
     """Pairs of each set in a dense region with the region's centre.
 
@@ -122,9 +127,10 @@ def centres(sets: DataFrame, close: DataFrame, pairs: DataFrame, reach: int, lim
     original may each be alike to it only. The original is the set with the most
     and likeliest pairs; every other set of the region is paired with it.
     """
-    degree = pairs.where(F.col("alike") >= limit).select(
-        F.explode(F.array("a", "b")).alias("id"), (F.col("alike") - limit).alias("above")).groupBy("id").agg(F.sum("above").alias("degree"))
-    rows = forest_rows(sets.join(close.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"))
+    strong = pairs.where(F.col("alike") >= limit).withColumn("above", F.col("alike") - limit)
+    degree = strong.groupBy(F.col("a").alias("id")).agg(F.sum("above").alias("above")).union(
+        strong.groupBy("b").agg(F.sum("above"))).groupBy("id").agg(F.sum("above").alias("degree"))
+    rows = forest_rows(sets.join(_ends(close), "id", "left_semi"))
     rows = rows.join(degree, "id", "left").select("way", "prefix", "id", F.coalesce("degree", F.lit(0.0)).alias("degree"))
     dense = rows.groupBy("way", "prefix").agg(
         F.count("*").alias("n"), F.max(F.struct("degree", "id")).getField("id").alias("centre")).where(
@@ -187,7 +193,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity_percent:
     central = centres(classes, close, near, reach, limit).join(near, ["a", "b"], "left_anti")
     pairs = near.union(stored(promising(central), "candidates"))
 
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    ids = stored(_ends(pairs), "candidate-ids")
     n_ids = ids.count()
     chosen = F.broadcast(ids) if n_ids <= BROADCAST_IDS else ids
 
