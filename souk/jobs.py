@@ -320,16 +320,18 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # Loading, layouts and exchange --------------------------------------------
 
-def load_tables(spark: SparkSession, root: str) -> DataFrame:
+def load_tables(spark: SparkSession, root: str, out_dir: str | None = None,
+                run: str | None = None) -> DataFrame:
     """Validate and write the nine tables under ``out_dir``; count loaded and rejected distinct
-    rows per table."""
-    return load.load_tables(_store(spark, root), fresh_folder(spark, "load"))
+    rows per table. The name of a stopped ``run`` resumes it."""
+    return load.load_tables(_store(spark, root), out_dir or fresh_folder(spark, "load"), run)
 
 
-def rebuild_store(spark: SparkSession, root: str) -> DataFrame:
+def rebuild_store(spark: SparkSession, root: str, out_dir: str | None = None,
+                  run: str | None = None) -> DataFrame:
     """Nightly rebuild: load and validate, lay out orders and customers, and write the six
-    business reports, resuming after a stop."""
-    return load.rebuild_store(_store(spark, root), fresh_folder(spark, "rebuild"))
+    business reports. The name of a stopped ``run`` resumes it."""
+    return load.rebuild_store(_store(spark, root), out_dir or fresh_folder(spark, "rebuild"), run)
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
