@@ -150,8 +150,13 @@ def pack(pieces: DataFrame, capacity: int, order: list[str], length_col: str = "
     at most ``capacity``. ``order`` names columns that tell pieces of one length
     apart; ties are broken either way. Lengths must be from 1 to ``capacity``.
     Columns of ``pieces`` named like the new ones are replaced.
+
+    The pieces are written once. Only their lengths and ``order`` are sorted and
+    numbered; what else they carry, such as token ids, moves once to its place.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    columns = pieces.columns
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy(F.col(length_col).alias("length")).count().collect():  # at most ``capacity`` rows
         counts[row["length"]] = row["count"]
@@ -176,9 +181,10 @@ def pack(pieces: DataFrame, capacity: int, order: list[str], length_col: str = "
         return pd.DataFrame({"sequence_id": sequence + (at - first) // per,
                              "offset": offset + (at - first) % per * length})
 
-    numbered = row_numbers(pieces, [F.col(length_col), *[F.col(c) for c in order]],
-                           name="_number", dtype="long")
-    return numbered.withColumn("_place", place("_number")).select(*pieces.columns, "_place.*")
+    keys = [length_col, *order, "_row"]
+    numbered = row_numbers(pieces.select(keys), [F.col(c) for c in keys], name="_number", dtype="long")
+    places = numbered.select("_row", place("_number").alias("_place"))
+    return pieces.join(places, "_row").select(*columns, "_place.*")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
@@ -230,5 +236,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
     ``offset``; with the token ids themselves if ``with_ids``."""
     pieces = token_pieces(docs, tokenizer_file, capacity, end_id, id_col, text_col)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return pack(stored(pieces if with_ids else pieces.drop("ids"), "token-pieces"), capacity,
-                order=["doc_id", "piece"])
+    return pack(pieces if with_ids else pieces.drop("ids"), capacity, order=["doc_id", "piece"])
