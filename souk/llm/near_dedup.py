@@ -6,12 +6,13 @@ of their MinHash signatures. In each order, documents that share a prefix stand
 together and those most alike stand closest, so a document's neighbours are its
 candidates: any that share a short prefix where few do, only those with a longer
 one where a region is dense. Candidates are confirmed on the full sets, the
-likeliest first; pairs that are connected by then need no look.
+likeliest first; pairs that are connected by then need no look. Documents that
+are not connected with their neighbours by then look further along every order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from souk.operators.skew import weighted_lookup_join
 #: Signature values, and how many each sorted order takes as its first part and in all.
 VALUES, PREFIX, DEPTH = 128, 4, 8
 ORDERS = VALUES // PREFIX
+#: A region, the sets that share an order's prefix, is dense if it has more.
+DENSE = 5
 #: Ids up to this number are broadcast to pick their documents; more are joined by shuffle.
 BROADCAST_IDS = 500_000
 
@@ -61,9 +64,13 @@ def shingle_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> Data
         read, f"id {id_type}, n long, same binary, signature binary")
 
 
-def forest_rows(sets: DataFrame) -> DataFrame:
-    """Each set's place in every order: ``way``, the shared ``prefix``, the ``rest`` and the ``id``."""
-    id_type = sets.schema["id"].dataType.simpleString()
+def forest_rows(sets: DataFrame, *carried: str) -> DataFrame:
+    """Each set's place in every order: ``way``, the shared ``prefix``, the ``rest`` and the ``id``.
+
+    Columns named in ``carried`` come along.
+    """
+    kept = ["id", *carried]
+    types = "".join(f", `{c}` {sets.schema[c].dataType.simpleString()}" for c in kept)
 
     def laid_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,57 +82,83 @@ def forest_rows(sets: DataFrame) -> DataFrame:
                 part = np.ascontiguousarray(values[:, order * PREFIX:order * PREFIX + DEPTH])
                 prefix, rest = part.view(">i8").T
                 yield pd.DataFrame({"way": order, "prefix": prefix.astype(np.int64),
-                                    "rest": rest.astype(np.int64), "id": batch["id"]})
+                                    "rest": rest.astype(np.int64), **{c: batch[c] for c in kept}})
 
-    return sets.select("id", "signature").mapInPandas(laid_out, f"way int, prefix long, rest long, id {id_type}")
+    return sets.select("signature", *kept).mapInPandas(laid_out, f"way int, prefix long, rest long{types}")
 
 
-def neighbours(sets: DataFrame, reach: int) -> DataFrame:
+def neighbours(sets: DataFrame, reach: int, carried: tuple[str, ...] = (),
+               fit: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray] | None = None) -> DataFrame:
     """Distinct pairs ``a < b`` that stand within ``reach`` places in some order and share its prefix.
 
-    Where many more share the prefix, each order has closer neighbours to offer: only
-    those within half as many places count there.
+    With ``fit``, only pairs are given for which it is true; it takes both sides'
+    rows with the columns ``carried``.
     """
     id_type = sets.schema["id"].dataType.simpleString()
 
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = None
         for batch in batches:
-            rows = batch if tail is None else pd.concat([tail, batch])
+            rows = batch if tail is None else pd.concat([tail, batch], ignore_index=True)
             way, prefix, ids = (rows[c].to_numpy() for c in ("way", "prefix", "id"))
             fresh = 0 if tail is None else len(tail)
-            starts = np.flatnonzero(np.append(True, (way[1:] != way[:-1]) | (prefix[1:] != prefix[:-1])))
-            sizes = np.diff(np.append(starts, len(rows)))
-            dense = np.repeat(sizes > 4 * reach, sizes)
             for step in range(1, min(reach, len(rows) - 1) + 1):
-                same = (way[step:] == way[:-step]) & (prefix[step:] == prefix[:-step])
-                same[:max(0, fresh - step)] = False  # pairs within the tail are out already
-                if 2 * step > reach:
-                    same &= ~dense[step:]
-                a, b = ids[:-step][same], ids[step:][same]
+                near = (way[step:] == way[:-step]) & (prefix[step:] == prefix[:-step])
+                near[:max(0, fresh - step)] = False  # pairs within the tail are out already
+                first = np.flatnonzero(near)
+                if fit and len(first):
+                    first = first[fit(rows.iloc[first], rows.iloc[first + step])]
+                a, b = ids[first], ids[first + step]
                 if len(a):
                     yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
             tail = rows.iloc[-reach:]
 
     order = ["way", "prefix", "rest", "id"]
-    rows = forest_rows(sets).repartitionByRange(
+    rows = forest_rows(sets, *carried).repartitionByRange(
         shuffle_parts(sets.sparkSession), *order).sortWithinPartitions(*order)
     return rows.mapInPandas(close, f"a {id_type}, b {id_type}").where("a < b").distinct()
 
 
+@F.pandas_udf(T.StructType().add("low", T.LongType()).add("high", T.LongType()))
+def _bits(signatures: pd.Series) -> pd.DataFrame:
+    """One bit of every signature value."""
+    values = np.frombuffer(b"".join(signatures), ">u2").reshape(-1, VALUES)
+    return pd.DataFrame(np.packbits(values & 1, axis=1).view(np.int64), columns=["low", "high"])
+
+
+def distant_neighbours(sets: DataFrame, reach: int, similarity_percent: int) -> DataFrame:
+    """Pairs of neighbours as far as ``reach`` places apart that differ in ``component`` and may be alike.
+
+    Sizes too different, or bits that agree as rarely as those of similar sets do
+    once in 10^5 times, rule a pair out on the spot.
+    """
+    agree = (1 + similarity_percent / 100) / 2
+    most = VALUES * (1 - agree + 4.3 * (agree * (1 - agree) / VALUES) ** 0.5)
+
+    def fit(one: pd.DataFrame, other: pd.DataFrame) -> np.ndarray:
+        (group, n, low, high), (group2, n2, low2, high2) = (
+            [x[c].to_numpy() for c in ("component", "n", "low", "high")] for x in (one, other))
+        differ = np.bitwise_count(np.stack([low ^ low2, high ^ high2]).view(np.uint64)).sum(axis=0)
+        return (group != group2) & (differ <= most) & (
+            np.minimum(n, n2) * 100 >= np.maximum(n, n2) * similarity_percent)
+
+    return neighbours(sets.withColumn("_bits", _bits("signature")).select("*", "_bits.*"), reach,
+                      ("component", "n", "low", "high"), fit)
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     """The distinct ids in ``pairs``, each column reduced before they meet."""
     return pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct()).distinct()
 
 
-def centres(sets: DataFrame, close: DataFrame, pairs: DataFrame, reach: int, limit: float) -> DataFrame:
+def centres(sets: DataFrame, close: DataFrame, pairs: DataFrame, limit: float) -> DataFrame:
     """Pairs of each set in a dense region with the region's centre.
 
     ``close`` are all pairs of neighbours, ``pairs`` the promising ones.
 
-    In a region with more sets than neighbours are compared, the copies of one
-    original may each be alike to it only. The original is the set with the most
-    and likeliest pairs; every other set of the region is paired with it.
+    In a region with more than ``DENSE`` sets, the copies of one original may each
+    be alike to it only. The original is the set with the most and likeliest
+    pairs; every other set of the region is paired with it.
     """
     strong = pairs.where(F.col("alike") >= limit).withColumn("above", F.col("alike") - limit)
     degree = strong.groupBy(F.col("a").alias("id")).agg(F.sum("above").alias("above")).union(
@@ -134,7 +167,7 @@ def centres(sets: DataFrame, close: DataFrame, pairs: DataFrame, reach: int, lim
     rows = rows.join(degree, "id", "left").select("way", "prefix", "id", F.coalesce("degree", F.lit(0.0)).alias("degree"))
     dense = rows.groupBy("way", "prefix").agg(
         F.count("*").alias("n"), F.max(F.struct("degree", "id")).getField("id").alias("centre")).where(
-        F.col("n") > reach + 1).select("way", "prefix", "centre")
+        F.col("n") > DENSE).select("way", "prefix", "centre")
     return rows.join(dense, ["way", "prefix"]).where("id != centre").select(
         F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
@@ -159,40 +192,15 @@ def _with_both(pairs: DataFrame, rows: DataFrame, columns: list[str]) -> DataFra
     return pairs
 
 
-def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity_percent: int = 80, reach: int = 4,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle_size: int, similarity_percent: int,
+                    likeliest_first: bool = True) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose full sets are as similar as asked.
 
-    Documents are linked when their shingle sets' intersection has at least
-    ``similarity_percent`` of the union's size. ``component_id`` is the smallest
-    id reachable over links; the document that has it as its own id is ``kept``.
-    A document with fewer words than ``shingle_size`` has one shingle. One
-    without words, or with a null text, has none and is linked with nothing.
-    Each row goes by its own text, also when ids repeat; repeated rows are kept
-    or not alike. A row with a null id stays alone, with a null component, and
-    is kept. Other columns are ignored.
+    ``texts`` has ``id`` and ``text``. With ``likeliest_first``, each document's
+    open pair with the largest ``alike`` is confirmed first. Where that connects
+    documents, most of their other pairs need no look and are left out; once few
+    fall away, all open pairs are confirmed.
     """
-    spark = docs.sparkSession
-    every = stored(shingle_sets(docs, shingle_size, id_col, text_col), "shingle-sets")
-    known = every.where(F.col("id").isNotNull() & F.col("same").isNotNull())
-    classes = stored(known.groupBy("same").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature"),
-        F.count("*").alias("members")), "set-classes")
-
-    # A pair at the limit agrees in fewer values than this once in 10^5 times.
-    limit = similarity_percent / 100
-    likely = limit - 4.3 * (limit * (1 - limit) / VALUES) ** 0.5
-
-    def promising(some: DataFrame) -> DataFrame:
-        return _with_both(some, classes, ["n", "signature"]).where(
-            F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * similarity_percent).select(
-            "a", "b", _agreement("a_signature", "b_signature").alias("alike")).where(F.col("alike") >= likely)
-
-    close = stored(neighbours(classes, reach), "neighbours")
-    near = stored(promising(close), "candidates")
-    central = centres(classes, close, near, reach, limit).join(near, ["a", "b"], "left_anti")
-    pairs = near.union(stored(promising(central), "candidates"))
-
     ids = stored(_ends(pairs), "candidate-ids")
     n_ids = ids.count()
     chosen = F.broadcast(ids) if n_ids <= BROADCAST_IDS else ids
@@ -203,20 +211,18 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity_percent:
             yield pd.DataFrame({"id": batch["id"], "n": [len(x) for x in found],
                                 "items": [x.tobytes() for x in found]})
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id", "left_semi")
-    sets = stored(texts.mapInPandas(items, f"id {id_type}, n long, items binary"), "candidate-sets")
+    id_type = texts.schema["id"].dataType.simpleString()
+    sets = stored(texts.join(chosen, "id", "left_semi").mapInPandas(
+        items, f"id {id_type}, n long, items binary"), "candidate-sets")
 
     def confirmed(some: DataFrame) -> DataFrame:
         both = _with_both(some.select("a", "b"), sets, ["n", "items"]).select(
             "a", "b", (F.col("a_n") + F.col("b_n")).alias("sizes"), _common("a_items", "b_items").alias("common"))
         return both.where(F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * similarity_percent).select("a", "b")
 
-    # Each document's likeliest open pair is confirmed first. Where that connects documents,
-    # most of their other pairs need no look; once few fall away, all open pairs are confirmed.
     links, n_open, before = None, pairs.count(), float("inf")
     while True:
-        last = n_open > before / 2 or n_open <= 2 * n_ids
+        last = not likeliest_first or n_open > before / 2 or n_open <= 2 * n_ids
         if last:
             tried = pairs
         else:
@@ -225,7 +231,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity_percent:
         new = stored(confirmed(tried), "confirmed")
         links = new if links is None else links.union(new)
         if last:
-            break
+            return links
         groups = stored(connected(links), "groups")
         left = pairs.join(tried, ["a", "b"], "left_anti")
         for end in ("a", "b"):
@@ -235,8 +241,53 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity_percent:
         pairs = stored(left.select("a", "b", "alike"), "candidates")
         n_open, before = pairs.count(), n_open
 
+
+def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity_percent: int = 80, reach: int = 1,
+                    wide_reach: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Documents are linked when their shingle sets' intersection has at least
+    ``similarity_percent`` of the union's size. ``component_id`` is the smallest
+    id reachable over links; the document that has it as its own id is ``kept``.
+    A document with fewer words than ``shingle_size`` has one shingle. One
+    without words, or with a null text, has none and is linked with nothing.
+    Each row goes by its own text, also when ids repeat; repeated rows are kept
+    or not alike. A row with a null id stays alone, with a null component, and
+    is kept. Other columns are ignored.
+    """
+    every = stored(shingle_sets(docs, shingle_size, id_col, text_col), "shingle-sets")
+    known = every.where(F.col("id").isNotNull() & F.col("same").isNotNull())
+    classes = stored(known.groupBy("same").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature"),
+        F.count("*").alias("members")), "set-classes")
+
+    # A pair at the limit agrees in fewer values than this once in 10^5 times.
+    limit = similarity_percent / 100
+    likely = limit - 4.3 * (limit * (1 - limit) / VALUES) ** 0.5
+
+    def promising(some: DataFrame) -> DataFrame:
+        return _with_both(some, classes, ["n", "signature"]).where(
+            F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * similarity_percent).select(
+            "a", "b", _agreement("a_signature", "b_signature").alias("alike")).where(F.col("alike") >= likely)
+
+    close = stored(neighbours(classes, reach), "neighbours")
+    near = stored(promising(close), "candidates")
+    central = centres(classes, close, near, limit).join(near, ["a", "b"], "left_anti")
+    pairs = near.union(stored(promising(central), "candidates"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    links = confirmed_links(texts, pairs, shingle_size, similarity_percent)
+    groups = stored(connected(links), "groups")
+
+    # Most of a dense region is connected now. What is not yet looks further along every order.
+    open_sets = classes.join(_ends(close), "id", "left_semi").join(groups, "id", "left").select(
+        "id", "n", "signature", F.coalesce("component", "id").alias("component"))
+    far = stored(distant_neighbours(open_sets, wide_reach, similarity_percent), "distant-neighbours")
+    if not far.isEmpty():
+        more = confirmed_links(texts, far, shingle_size, similarity_percent, likeliest_first=False)
+        groups = connected(links.union(more))
+
     # Copies take the component of their set, which many documents may share.
-    placed = classes.join(connected(links), "id", "left").select(
+    placed = classes.join(groups, "id", "left").select(
         "same", "members", F.lit(every.count()).alias("total"), F.coalesce("component", "id").alias("component"))
     return weighted_lookup_join(every, placed, key="same", weight="members", total="total",
                                 payload=["component"], spread=["id"]).select(

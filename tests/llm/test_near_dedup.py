@@ -2,8 +2,10 @@ import random
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from souk.llm.components import connected
-from souk.llm.near_dedup import near_duplicates
+from souk.llm.near_dedup import distant_neighbours, near_duplicates, shingle_sets
 
 
 def shingle_set(text, size):
@@ -69,3 +71,15 @@ def test_components_of_long_paths_and_stars(spark):
     found = {row.id: row.component for row in connected(spark.createDataFrame(links, "a long, b long")).collect()
              if row.id is not None}
     assert found == {**{i: 100 for i in range(100, 141)}, **{i: 9 for i in range(9, 60)}, 7: 7, 2: 2, 3: 2}
+
+
+def test_distant_neighbours_are_apart_and_may_be_alike(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join([*words[:380 - 2 * i], *(f"x{i}-{j}" for j in range(2 * i))]) for i in range(8)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    sets = shingle_sets(docs, 5, "doc_id", "text")
+    every = {(a, b) for a in range(8) for b in range(a + 1, 8)}
+    one_each = distant_neighbours(sets.withColumn("component", F.col("id")), 7, 80)
+    assert {tuple(row) for row in one_each.collect()} == every
+    halves = distant_neighbours(sets.withColumn("component", F.col("id") % 2), 7, 80)
+    assert {tuple(row) for row in halves.collect()} == {(a, b) for a, b in every if (a + b) % 2}
