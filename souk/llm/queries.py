@@ -32,7 +32,7 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten documents nearest to every twentieth document, by its most telling words."""
+    """The ten documents nearest to every twentieth document, by all of its words."""
     docs = read_table(spark, folder, "documents")
     return search(stored(build_index(docs), "search-index"), docs.where(F.col("doc_id") % 20 == 0))
 

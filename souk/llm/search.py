@@ -3,20 +3,21 @@
 Documents are indexed where they are read: each task turns its documents into
 shards of bounded size, each an inverted index of its own. How many documents
 hold a term, how many there are and how long they are on average is summed over
-all shards, so every shard scores alike. A shard is searched with block-max WAND:
-documents that can't reach the k-th best score so far, judged by the largest
-score in the blocks of postings around them, are skipped without being scored.
-The shards' best are merged; the result is that of scoring every document.
+all shards, so every shard scores alike. In a shard, every document is scored for
+a query at once: the common terms by a matrix product in single precision, the
+others by adding up their postings. Documents that can be among the best within
+the rounding error are then scored again in double precision. The shards' best
+are merged; the result is that of scoring every document with every word.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,10 @@ from souk.llm.frames import stored
 from souk.llm.words import hashed_words
 
 K1, B = 1.2, 0.75
-BLOCK = 64
+#: A term is common in a shard if more than one in so many of its documents hold it.
+COMMON = 32
+#: Scores that a shard holds at a time, and query terms that are sent at a time.
+SCORES, SENT_TERMS = 4_000_000, 4_000_000
 
 _SHARD = {"ids": np.int64, "lengths": np.int32, "terms": np.int64, "ends": np.int64, "docs": np.int32, "times": np.int32}
 
@@ -73,77 +77,68 @@ def _arrays(row) -> dict[str, np.ndarray]:
     return {name: np.frombuffer(getattr(row, name), kind) for name, kind in _SHARD.items()}
 
 
-class Postings:
-    """A term's documents in a shard, in order, with scores and the largest score of every block."""
-
-    __slots__ = ("docs", "scores", "highs", "high", "at", "doc", "rank")
-
-    def __init__(self, docs: np.ndarray, scores: np.ndarray, rank: int):
-        self.docs, self.scores, self.rank = docs.tolist(), scores.tolist(), rank
-        self.highs = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK)).tolist()
-        self.high = max(self.highs)
-        self.at, self.doc = 0, self.docs[0]
-
-    def seek(self, doc: int, end: int) -> None:
-        """Go to the first document from ``doc`` on; ``end`` if there is none."""
-        self.at = bisect_left(self.docs, doc, self.at)
-        self.doc = self.docs[self.at] if self.at < len(self.docs) else end
-
-    def block(self, doc: int, end: int) -> tuple[float, int]:
-        """The largest score of the block that would hold ``doc``, and the document after that block."""
-        block = bisect_left(self.docs, doc, self.at) // BLOCK
-        if block >= len(self.highs):
-            return 0.0, end
-        after = (block + 1) * BLOCK
-        return self.highs[block], self.docs[after - 1] + 1 if after <= len(self.docs) else end
-
-
-def best_documents(lists: list[Postings], ids: np.ndarray, k: int, heap: list[tuple[float, int]]) -> None:
-    """Add a shard's best documents to ``heap``, a query's ``(score, -id)`` so far, at most ``k``."""
-    end = len(ids)
-    slack = 1 - 1e-9  # sums in another order may round differently
-    while True:
-        lists = sorted((x for x in lists if x.doc < end), key=lambda x: x.doc)
-        least = heap[0][0] * slack if len(heap) == k else 0.0
-        reach, pivot = 0.0, None
-        for n, postings in enumerate(lists):
-            reach += postings.high
-            if reach >= least:
-                pivot = n
-                break
-        if pivot is None:
-            return
-        doc = lists[pivot].doc
-        while pivot + 1 < len(lists) and lists[pivot + 1].doc == doc:
-            pivot += 1
-        blocks = [x.block(doc, end) for x in lists[:pivot + 1]]
-        if sum(high for high, _ in blocks) < least:
-            until = min(after for _, after in blocks)
-            if pivot + 1 < len(lists):
-                until = min(until, lists[pivot + 1].doc)
-            until = max(until, doc + 1)
-            for postings in lists[:pivot + 1]:
-                postings.seek(until, end)
-        elif lists[0].doc == doc:
-            here = sorted(lists[:pivot + 1], key=lambda x: x.rank)
-            entry = (sum(x.scores[x.at] for x in here), -int(ids[doc]))
-            if len(heap) < k:
-                heapq.heappush(heap, entry)
-            elif entry > heap[0]:
-                heapq.heapreplace(heap, entry)
-            for postings in here:
-                postings.seek(doc + 1, end)
-        else:
-            for postings in lists[:pivot]:
-                if postings.doc < doc:
-                    postings.seek(doc, end)
-
-
-def telling_terms(queries: DataFrame, index: DataFrame, n_docs: int, max_terms: int) -> DataFrame:
+class Shard:
+    """A shard's documents with the score of each of their terms; ``idf`` is by term, 0 for those not asked for."""
+
+    def __init__(self, arrays: dict[str, np.ndarray], idf: np.ndarray, mean: float):
+        self.ids, self.docs, times = arrays["ids"], arrays["docs"], arrays["times"]
+        self.begins = np.append(0, arrays["ends"])
+        held = np.diff(self.begins)
+        norm = K1 * (1 - B + B * arrays["lengths"] / mean)
+        self.scores = np.repeat(idf, held) * (K1 + 1) * times / (times + norm[self.docs])
+
+        common = np.flatnonzero((held * COMMON > len(self.ids)) & (idf > 0))
+        self.column = np.full(len(held), -1)
+        self.column[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(self.ids)), np.float32)
+        for row, term in zip(self.common, common, strict=True):
+            part = slice(self.begins[term], self.begins[term + 1])
+            row[self.docs[part]] = self.scores[part]
+
+        # The same postings by document.
+        order = np.argsort(self.docs, kind="stable")
+        self.terms_of = np.repeat(np.arange(len(held), dtype=np.int32), held)[order]
+        self.scores_of = self.scores[order]
+        self.starts = np.searchsorted(self.docs[order], np.arange(len(self.ids) + 1))
+        self.asked = np.zeros(len(held), bool)
+
+    def rough_scores(self, queries: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """Every document's score for each query, given as term numbers, in single precision."""
+        size = max(1, SCORES // len(self.ids))
+        for at in range(0, len(queries), size):
+            some = queries[at:at + size]
+            chosen = np.zeros((len(some), len(self.common)), np.float32)
+            for row, terms in zip(chosen, some, strict=True):
+                columns = self.column[terms]
+                row[columns[columns >= 0]] = 1
+            for scores, terms in zip(chosen @ self.common, some, strict=True):
+                rare = terms[self.column[terms] < 0]
+                first, held = self.begins[rare], self.begins[rare + 1] - self.begins[rare]
+                places = np.repeat(first - np.cumsum(held) + held, held) + np.arange(held.sum())
+                yield scores + np.bincount(self.docs[places], self.scores[places], len(self.ids))
+
+    def add_best(self, terms: np.ndarray, rough: np.ndarray, k: int,
+                 best: list[tuple[float, int]]) -> list[tuple[float, int]]:
+        """``best``, a query's ``(score, -id)`` so far, with this shard's documents: the ``k`` largest."""
+        slack = 1 - 2.4e-7 * (len(terms) + 8)  # twice what rounding can change in a sum of so many terms
+        least = min(best)[0] * slack if len(best) == k else 0.0
+        there = np.flatnonzero((rough >= least) & (rough > 0))
+        if len(there) > k:
+            there = there[rough[there] >= np.partition(rough[there], -k)[-k] * slack]
+        self.asked[terms] = True
+        found = []
+        for doc in there.tolist():
+            part = slice(self.starts[doc], self.starts[doc + 1])
+            found.append((float(self.scores_of[part][self.asked[self.terms_of[part]]].sum()), -int(self.ids[doc])))
+        self.asked[terms] = False
+        return heapq.nlargest(k, best + found)
+
+
+def query_terms(queries: DataFrame, index: DataFrame, n_docs: int, max_terms: int | None) -> DataFrame:
     """Per ``query``: its ``terms`` with their inverse document frequencies ``idf``.
 
-    Of a query with more, the ``max_terms`` with the largest occurrences times
-    ``idf`` are taken, chosen over its whole text.
+    All of them, or with ``max_terms`` so many at most: those with the largest
+    occurrences times ``idf``, chosen over the query's whole text.
     """
     def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -162,23 +157,27 @@ def telling_terms(queries: DataFrame, index: DataFrame, n_docs: int, max_terms:
     idf = F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
     terms = queries.mapInPandas(asked, "query long, term long, times long").join(frequency, "term").select(
         "query", "term", "times", idf.alias("idf"))
-    order = Window.partitionBy("query").orderBy(F.desc(F.col("times") * F.col("idf")), "term")
-    return terms.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_terms).groupBy(
-        "query").agg(F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("terms"))
+    if max_terms is not None:
+        order = Window.partitionBy("query").orderBy(F.desc(F.col("times") * F.col("idf")), "term")
+        terms = terms.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_terms)
+    return terms.groupBy("query").agg(F.collect_list(F.struct("term", "idf")).alias("terms"))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 10, max_terms: int = 24, block_queries: int = 20_000,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int = 10, max_terms: int | None = None,
+           block_queries: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``k`` best documents of every query: ``query_id``, ``rank``, ``doc_id`` and ``score``.
 
+    A query's distinct words all count, unless ``max_terms`` limits them to the
+    most telling ones.
+
     Documents without a term of the query are no result, so a query may have
     fewer than ``k``; one that is null, empty or unknown to the index has none.
     Equal scores rank by the smaller id. ``index`` comes from ``build_index`` and
     is read several times, so store it first. A query document that is in the
     index finds itself. Query ids are integers and should not repeat.
 
-    Queries are sent to all shards in blocks of about ``block_queries``, each a
-    few hundred bytes; each block is one pass over the index.
+    Queries are sent to all shards in blocks of about ``block_queries``, fewer if
+    they are long; each block is one pass over the index.
     """
     spark = index.sparkSession
 
@@ -192,37 +191,35 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, max_terms: int = 2
     n_docs, mean = total["docs"] or 0, max(1.0, (total["words"] or 0) / (total["docs"] or 1))
     texts = queries.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("query"), F.col(text_col).alias("text"))
-    wanted = stored(telling_terms(texts, index, n_docs, max_terms), "queries")
-    blocks = -(-wanted.count() // block_queries) or 1
+    wanted = stored(query_terms(texts, index, n_docs, max_terms), "queries")
+    asked = wanted.agg(F.count("*").alias("queries"), F.sum(F.size("terms")).alias("terms")).first()
+    blocks = max(1, -(-asked["queries"] // block_queries), -(-(asked["terms"] or 0) // SENT_TERMS))
 
     def found_by(block: int) -> DataFrame:
-        part = wanted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).collect()
+        part = wanted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).select(
+            "query", F.col("terms.term").alias("term"), F.col("terms.idf").alias("idf")).toArrow().combine_chunks()
+        each = [part["term"].combine_chunks().flatten(), part["idf"].combine_chunks().flatten()]
+        terms, first, number = np.unique(each[0].to_numpy(), return_index=True, return_inverse=True)
         sent = spark.sparkContext.broadcast((
-            np.array([row["query"] for row in part], np.int64),
-            np.repeat(np.arange(len(part)), [len(row["terms"]) for row in part]),
-            np.array([x["term"] for row in part for x in row["terms"]], np.int64),
-            np.array([x["idf"] for row in part for x in row["terms"]], float)))
+            part["query"].to_numpy(), np.cumsum(pc.list_value_length(part["term"]).to_numpy())[:-1],
+            number.astype(np.int32), terms, each[1].to_numpy()[first]))
 
         def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            names, owner, terms, idf = sent.value
+            names, cuts, number, terms, idf = sent.value
             heaps: dict[int, list[tuple[float, int]]] = {}
             for batch in batches:
                 for row in batch.itertuples():
-                    shard = _arrays(row)
-                    if not len(shard["terms"]):
+                    arrays = _arrays(row)
+                    if not len(arrays["terms"]) or not len(names):
                         continue
-                    place = np.minimum(np.searchsorted(shard["terms"], terms), len(shard["terms"]) - 1)
-                    there = np.flatnonzero(shard["terms"][place] == terms)
-                    norm = K1 * (1 - B + B * shard["lengths"] / mean)
-                    begins = np.append(0, shard["ends"])
-                    lists: list[Postings] = []
-                    for n, which in enumerate(there.tolist()):
-                        a, b = begins[place[which]], begins[place[which] + 1]
-                        docs, times = shard["docs"][a:b], shard["times"][a:b]
-                        lists.append(Postings(docs, idf[which] * (K1 + 1) * times / (times + norm[docs]), which))
-                        if n + 1 == len(there) or owner[there[n + 1]] != owner[which]:
-                            best_documents(lists, shard["ids"], k, heaps.setdefault(int(owner[which]), []))
-                            lists = []
+                    place = np.minimum(np.searchsorted(arrays["terms"], terms), len(arrays["terms"]) - 1)
+                    there = arrays["terms"][place] == terms
+                    weights = np.zeros(len(arrays["terms"]))
+                    weights[place[there]] = idf[there]
+                    shard = Shard(arrays, weights, mean)
+                    queries = [place[x[there[x]]] for x in np.split(number, cuts)]
+                    for query, rough in enumerate(shard.rough_scores(queries)):
+                        heaps[query] = shard.add_best(queries[query], rough, k, heaps.get(query, []))
             hits = [(int(names[query]), [{"score": score, "id": -doc} for score, doc in heap])
                     for query, heap in heaps.items()]
             yield pd.DataFrame(hits, columns=["query", "hits"])

@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+from souk.llm.queries import similar_documents
 from souk.llm.search import build_index, search
 
 
@@ -43,6 +44,16 @@ def test_same_as_scoring_every_document(documents):
         assert [round(x, 6) for x in got[query]] == [round(-x, 6) for x, _ in scores]
 
 
+def test_every_word_of_a_long_query_counts(spark, data_dir, documents):
+    texts = {row.doc_id: row.text for row in documents.collect()}
+    queries = {doc: text for doc, text in texts.items() if doc % 20 == 0}
+    assert max(len(words(text)) for text in queries.values()) > 100
+    found = {}
+    for row in sorted(similar_documents(spark, f"{data_dir}/sf0.001").collect()):
+        found.setdefault(row.query_id, []).append(round(row.score, 6))
+    assert found == {query: [round(-x, 6) for x, _ in scores] for query, scores in brute_force(texts, queries, 10).items()}
+
+
 def test_pruning_over_common_words_and_blocks_of_queries(spark):
     """Made-up texts of few distinct words, so posting lists span many blocks."""
     texts = {i: " ".join(f"w{(i * j * j + j) % (3 + i % 40)}" for j in range(1, 4 + i % 23)) for i in range(1500)}
