@@ -13,7 +13,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -37,12 +38,18 @@ _STEMS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer", "auth
 _PLACEHOLDER = re.compile(
     r"(?i)example|changeme|placeholder|your[-_ ]|dummy|redacted|\*{3}|x{4}|^(none|null|true|false|undefined)$|[$%]\{|\{\{|^<.*>$")
 
-_PAIR = re.compile(r"""
-    (?<![\w.-]) (?P<name>[^\W\d][\w.-]*+) ["'\]]{0,2} [\x20\t]*+ (?::=|=>|=|:) [\x20\t]*+
-    (?: [bru]? (?P<quote>["'`]) (?P<text>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
-      | (?P<bare>[^\s"'`,;(){}<>\[\]]++) )
+#: What may stand before the credentials in an authorization header.
+_SCHEME = r"(?i:(?:bearer|basic|token|negotiate|api-?key)[\x20\t]++(?=[^\s\"'`]))?+"
+_PAIR = re.compile(rf"""
+    (?<![\w.-]) (?P<name>[^\W\d][\w.-]*+) ["'\]]{{0,2}} [\x20\t]*+ (?::=|=>|=|:) [\x20\t]*+
+    (?: [bru]? (?P<quote>["'`]) {_SCHEME} (?P<text>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+      | {_SCHEME} (?P<bare>[^\s"'`,;(){{}}<>\[\]]++) )
     | <(?P<tag>[^\W\d][\w.-]*+)> (?P<body>[^<>\n]++) </(?P=tag)>
     """, re.VERBOSE)
+#: What may stand before a name whose unquoted value takes the rest of its line, and that rest:
+#: words without signs of code, up to the line's end or a comment.
+_LINE_START = re.compile(r"[\s#*/;-]*(?:(?:export|set|env)\s+)?")
+_LINE_REST = re.compile(r"""[^\s"'`,;(){}<>\[\]]++(?:[\x20\t]++(?![#]|[\w.-]++[=:])[^\s"'`,;(){}<>\[\]]++)++(?=\s*?(?:\n|\Z)|[\x20\t]+[#])""")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 KINDS = ("assign", "access", "hex", "named")
@@ -66,29 +73,44 @@ def literal_score(literal: str) -> float:
     return max(0.0, min(1.0, bits * len(literal) / 40) * (0.4 + 0.2 * min(kinds, 3)) - 0.2 * blanks)
 
 
+def line_value(text: str, name_at: int, value_at: int) -> tuple[int, int] | None:
+    """The span of an unquoted value of several words that takes the rest of its name's line."""
+    begin = text.rfind("\n", max(0, name_at - 40), name_at)
+    if (begin >= 0 or name_at <= 40) and _LINE_START.fullmatch(text, begin + 1, name_at):
+        if rest := _LINE_REST.match(text, value_at):
+            return rest.span()
+    return None
+
+
 def named_literals(text: str, threshold: float) -> set[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name, directly or through constants."""
-    literals: dict[str, tuple[int, int]] = {}
-    pairs: list[tuple[str, tuple[int, int]]] = []
+    literals: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    pairs: list[tuple[str, int, tuple[int, int], bool]] = []
     for found in _PAIR.finditer(text):
         group = next(g for g in ("text", "bare", "body") if found[g] is not None)
-        pairs.append((found["name"] or found["tag"], found.span(group)))
-        literals[pairs[-1][0]] = found.span(group)
+        name, span = found["name"] or found["tag"], found.span(group)
+        pairs.append((name, found.start(), span, group == "bare"))
+        literals[name].append(span)
 
     def constant(span: tuple[int, int]) -> tuple[int, int]:
-        """The literal behind a value that may be the name of a constant."""
+        """The literal behind a value that may be the name of a constant, as last assigned before its use.
+
+        A constant that is only assigned further down has its first value there.
+        """
         seen = set()
-        while span not in seen and text[slice(*span)] in literals:
+        while span not in seen and (values := literals.get(text[slice(*span)])):
             seen.add(span)
-            span = literals[text[slice(*span)]]
+            span = values[max(0, bisect_left(values, span) - 1)]
         return span
 
     found_at = set()
-    for name, span in pairs:
+    for name, start, span, bare in pairs:
         if score := name_score(name):
-            span = constant(span)
-            if score * literal_score(text[slice(*span)]) >= threshold:
-                found_at.add(span)
+            whole = line_value(text, start, span[0]) if bare else None
+            for value in filter(None, (whole, constant(span))):
+                if score * literal_score(text[slice(*value)]) >= threshold:
+                    found_at.add(value)
+                    break
     return found_at
 
 
