@@ -8,6 +8,8 @@ candidates: any that share a short prefix where few do, only those with a longer
 one where a region is dense. Candidates are confirmed on the full sets, the
 likeliest first; pairs that are connected by then need no look. Documents that
 are not connected with their neighbours by then look further along every order.
+What is still apart from most of a region too large for that is compared with
+all sets of such regions, so that no link hangs on where documents stand.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ ORDERS = VALUES // PREFIX
 DENSE = 5
 #: Ids up to this number are broadcast to pick their documents; more are joined by shuffle.
 BROADCAST_IDS = 500_000
+#: Shingles of sets that are sent to all others at a time.
+SENT_SHINGLES = 4_000_000
 
 _rng = np.random.default_rng(20)
 _FLIPS = _rng.integers(1 << 63, size=VALUES, dtype=np.uint64)
@@ -242,6 +246,87 @@ def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle_size: int, simil
         n_open, before = pairs.count(), n_open
 
 
+def scattered_sets(sets: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """The sets of regions with more than ``size`` sets that are in several components.
+
+    Returns ``id``, ``component`` and whether the set is ``outside`` the largest
+    component of such a region. Two sets that share a region and differ in
+    component are both here, and one of them at least is outside.
+    """
+    placed = sets.join(groups, "id", "left").select(
+        "id", "signature", F.coalesce("component", "id").alias("component"))
+    rows = stored(forest_rows(placed, "component").drop("rest"), "regions")
+    mixed = rows.groupBy("way", "prefix", "component").count().groupBy("way", "prefix").agg(
+        F.sum("count").alias("n"), F.count("*").alias("components"),
+        F.max(F.struct("count", "component")).getField("component").alias("main")).where(
+        (F.col("n") > size) & (F.col("components") > 1)).select("way", "prefix", "main")
+    return rows.join(mixed, ["way", "prefix"]).groupBy("id", "component").agg(
+        F.max(F.col("component") != F.col("main")).alias("outside"))
+
+
+def links_between(texts: DataFrame, scattered: DataFrame, shingle_size: int, similarity_percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of ``scattered`` sets, from comparing
+    every set that is ``outside`` with all of them.
+
+    The outside sets are sent to all tasks in blocks, as an index from shingles to
+    sets; each block is one pass over the others. A task leaves out links between
+    components that it has already joined.
+    """
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingles(words, shingle_size) for words in hashed_words(batch["text"])]
+            yield pd.DataFrame({"id": batch["id"], "component": batch["component"], "outside": batch["outside"],
+                                "n": [len(x) for x in found], "items": [x.tobytes() for x in found]})
+
+    sets = stored(texts.join(scattered, "id").mapInPandas(
+        read, f"id {id_type}, component {id_type}, outside boolean, n long, items binary"), "scattered-sets")
+    outside = sets.where("outside")
+    blocks = -(-(outside.agg(F.sum("n")).first()[0] or 0) // SENT_SHINGLES)
+
+    def found_by(block: int) -> DataFrame:
+        part = outside.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "component", "n", "items").collect()
+        items = np.frombuffer(b"".join(row["items"] for row in part), np.uint64)
+        order = np.argsort(items, kind="stable")
+        keys, first = np.unique(items[order], return_index=True)
+        sent = sets.sparkSession.sparkContext.broadcast((
+            [row["id"] for row in part], [row["component"] for row in part], np.array([row["n"] for row in part], np.int64),
+            keys, np.append(first, len(items)), np.repeat(np.arange(len(part)), [row["n"] for row in part])[order]))
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            ids, components, sizes, keys, begins, owners = sent.value
+            above: dict = {}
+
+            def top(x):
+                while x in above:
+                    x = above[x]
+                return x
+
+            for batch in batches:
+                links = []
+                for row in batch.itertuples() if len(ids) else ():
+                    own = np.frombuffer(row.items, np.uint64)
+                    place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                    place = place[keys[place] == own]
+                    held = begins[place + 1] - begins[place]
+                    at = np.repeat(begins[place] - np.cumsum(held) + held, held) + np.arange(held.sum())
+                    common = np.bincount(owners[at], minlength=len(ids))
+                    for other in np.flatnonzero(common * 100 >= (sizes + row.n - common) * similarity_percent).tolist():
+                        one, two = top(row.component), top(components[other])
+                        if one != two:
+                            above[max(one, two)] = min(one, two)
+                            links.append((row.id, ids[other]))
+                yield pd.DataFrame(links, columns=["a", "b"])
+
+        return sets.repartition(shuffle_parts(sets.sparkSession)).mapInPandas(compare, f"a {id_type}, b {id_type}")
+
+    links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    for block in range(blocks):
+        links = links.union(found_by(block))
+    return links
+
+
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity_percent: int = 80, reach: int = 1,
                     wide_reach: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -283,8 +368,15 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity_percent:
         "id", "n", "signature", F.coalesce("component", "id").alias("component"))
     far = stored(distant_neighbours(open_sets, wide_reach, similarity_percent), "distant-neighbours")
     if not far.isEmpty():
-        more = confirmed_links(texts, far, shingle_size, similarity_percent, likeliest_first=False)
-        groups = connected(links.union(more))
+        links = links.union(confirmed_links(texts, far, shingle_size, similarity_percent, likeliest_first=False))
+        groups = stored(connected(links), "groups")
+
+    # Regions up to that size have been compared whole.
+    scattered = stored(scattered_sets(open_sets.select("id", "signature"), groups, wide_reach + 1), "scattered")
+    if not scattered.isEmpty():
+        more = stored(links_between(texts, scattered, shingle_size, similarity_percent), "links-between")
+        if not more.isEmpty():
+            groups = connected(links.union(more))
 
     # Copies take the component of their set, which many documents may share.
     placed = classes.join(groups, "id", "left").select(

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from souk.llm.components import connected
-from souk.llm.near_dedup import distant_neighbours, near_duplicates, shingle_sets
+from souk.llm.near_dedup import distant_neighbours, links_between, near_duplicates, scattered_sets, shingle_sets
 
 
 def shingle_set(text, size):
@@ -54,6 +54,32 @@ def test_many_near_copies_of_one_text(spark):
     assert result(near_duplicates(docs, shingle_size=4)) == brute_force(texts, 4)
 
 
+def test_links_in_a_dense_region_do_not_hang_on_places(spark):
+    """Made-up copies of one text, and pairs a bit further from it that are alike only to each other."""
+    draw = random.Random(8)
+    original = [f"w{i}" for i in range(300)]
+
+    def changed(words, places):
+        return [f"new{draw.random()}" if at in places else word for at, word in enumerate(words)]
+
+    texts = {doc: changed(original, {285}) for doc in range(100, 250)}
+    for pair in range(20):
+        places = draw.sample(range(5, 281, 5), 12)
+        both = changed(original, places[:4])
+        texts[pair] = changed(both, places[4:8])
+        texts[300 + pair] = changed(both, places[8:])
+    texts = {doc: " ".join(words) for doc, words in texts.items()}
+    expected = brute_force(texts, 4)
+    assert all(expected[300 + pair][1] == pair for pair in range(20)) and expected[249][1] == 100
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    # With nothing connected yet, the comparison with all sets must find every group by itself.
+    none = docs.selectExpr("doc_id AS id", "doc_id AS component").limit(0)
+    scattered = scattered_sets(shingle_sets(docs, 4, "doc_id", "text"), none, 9)
+    links = links_between(docs.selectExpr("doc_id AS id", "text"), scattered, 4, 80)
+    groups = {row.id: row.component for row in connected(links).collect()}
+    assert {doc: groups.get(doc, doc) for doc in texts} == {doc: group for doc, (_, group, _) in expected.items()}
+
+
 def test_odd_rows(odd):
     found = near_duplicates(odd)
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"]
