@@ -198,7 +198,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     32-bit). Other columns are left out; repeated rows give repeated pieces.
 
     ``tokenizer_file`` holds byte-level BPE ranks (``.tiktoken``), readable at
-    that path on every executor.
+    that path on every executor. A ``.json`` file of the same name beside it
+    lists the added tokens, which have an id of their own wherever they stand.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
@@ -218,16 +219,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
 
 def bpe_encoder(path: str):
-    """The encoding function of a byte-level BPE vocabulary; text is never read as a special token."""
+    """The encoding function of a byte-level BPE vocabulary with its added tokens."""
     import base64
+    import json
 
     import tiktoken
 
     pattern = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks,
-                             special_tokens={}).encode_ordinary
+    added = {}
+    if os.path.exists(about := os.path.splitext(path)[0] + ".json"):
+        with open(about, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added):
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
+
+    return encode
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2,

@@ -53,7 +53,6 @@ def test_plan_for_many_pieces_meets_the_bound_closely():
 
 def test_round_trip(documents):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(documents, RANKS).collect()
     texts, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
@@ -79,13 +78,20 @@ def test_round_trip(documents):
 @pytest.mark.parametrize("block", range(0, 0x30000, 0x4000))
 def test_encoder_agrees_with_the_tokenizer_on_every_character(block):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     encode = bpe_encoder(RANKS)
     texts = [f"a{chr(c)}1  {chr(c)}b {chr(c)}" for c in range(block, block + 0x4000) if not 0xD800 <= c < 0xE000]
     expected = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [encode(text) for text in texts] == expected
 
 
+def test_added_tokens_have_their_own_id():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    encode = bpe_encoder(RANKS)
+    for text in ("one  <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "a <|endoftext|", "x<|endoftext|>'s  "):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode("<|endoftext|>") == [50256]
+
+
 def test_odd_rows(odd):
     rows = pack_documents(odd, RANKS, with_ids=False).collect()
     assert {(row.piece, row.start, row.length) for row in rows if row.doc_id in (4, 5)} == {(0, 0, 1)}
