@@ -4,7 +4,9 @@ A block that speaks of licensing is compressed with Zstandard several times,
 each time with one licence wording as the compressor's dictionary; both are
 lower-case words with one blank between them. The wording
 that saves most bytes is the likeliest source. It counts only if the block's
-words then differ from it in few places; those differences are reported.
+words then differ from it in few places; those differences are reported. As
+notices are wrapped over lines, a block may start at any line or sentence before
+the word that speaks of licensing.
 """
 
 from __future__ import annotations
@@ -71,6 +73,7 @@ class LicenseMatcher:
             words = _words(wording)
             primer = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.known.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=primer)))
+        self.longest = max((len(words) for _, words, _ in self.known), default=0)
 
     def notices(self, text: str) -> Iterator[tuple[int, int, str | None, int, int, str]]:
         """``(start, end, license, saved bytes, changed words, differences)`` per notice, left to right."""
@@ -78,34 +81,53 @@ class LicenseMatcher:
         for cue in _CUE.finditer(text):
             if cue.start() < done:
                 continue
-            begin = done
-            for stop in _START.finditer(text, max(done, cue.start() - 400), cue.start()):
-                begin = stop.end()
-            best = None
-            blocks: dict[int, tuple[int, bytes, int]] = {}
-            for name, words, compressor in self.known:
-                if len(words) not in blocks:
-                    end = cue.end()
-                    for n, word in enumerate(_WORD.finditer(text, begin), 1):
-                        end = word.end()
-                        if n >= len(words):
-                            break
-                    block = " ".join(_words(text[begin:end])).encode("utf-8", "replace")
-                    blocks[len(words)] = end, block, len(self.plain.compress(block))
-                end, block, alone = blocks[len(words)]
-                saved = alone - len(compressor.compress(block))
-                rank = (saved / len(block), len(words))
-                if best is None or rank > best[0]:
-                    best = rank, name, words, end, saved
-            _, name, words, end, saved = best
-            found = _words(text[begin:end])
-            edits = [edit for edit in SequenceMatcher(None, words, found, autojunk=False).get_opcodes()
-                     if edit[0] != "equal"]
-            changed = sum(max(b - a, d - c) for _, a, b, c, d in edits)
-            if changed <= self.max_changed * len(words):
-                wording = "; ".join(f"{' '.join(words[a:b])} > {' '.join(found[c:d])}" for _, a, b, c, d in edits)
-                yield begin, end, name, saved, changed, wording
-                done = end
+            first = max(done, cue.start() - 400)
+            starts = [stop.end() for stop in _START.finditer(text, first, cue.start())]
+            if first == done:
+                starts.insert(0, done)
+            found = [notice for begin in starts or [first] if (notice := self.notice(text, begin, cue.end()))]
+            if found:
+                # The fewest changes for its length, then the longest wording, then the nearest start.
+                *_, notice = max(found, key=lambda x: (-x[0], x[1], x[2][0]))
+                yield notice
+                done = notice[1]
+
+    def notice(self, text: str, begin: int, reach: int) -> tuple[float, int, tuple] | None:
+        """The notice that starts at ``begin`` and goes to ``reach`` at least, after its share of changed
+        words and its wording's length."""
+        spans = []
+        for word in _WORD.finditer(text, begin):
+            spans.append(word.span())
+            if len(spans) >= self.longest:
+                break
+        there = [text[a:b].lower() for a, b in spans]
+        best = None
+        blocks: dict[int, tuple[bytes, int]] = {}
+        for name, words, compressor in self.known:
+            size = min(len(words), len(there))
+            # With so few changes, one of the first words must stand near its place.
+            few = int(self.max_changed * len(words))
+            if not size or spans[size - 1][1] < reach or set(words[:few + 1]).isdisjoint(there[:2 * few + 1]):
+                continue
+            if size not in blocks:
+                block = " ".join(there[:size]).encode("utf-8", "replace")
+                blocks[size] = block, len(self.plain.compress(block))
+            block, alone = blocks[size]
+            saved = alone - len(compressor.compress(block))
+            rank = (saved / len(block), len(words))
+            if best is None or rank > best[0]:
+                best = rank, name, words, size, saved
+        if best is None:
+            return None
+        _, name, words, size, saved = best
+        found = there[:size]
+        edits = [edit for edit in SequenceMatcher(None, words, found, autojunk=False).get_opcodes()
+                 if edit[0] != "equal"]
+        changed = sum(max(b - a, d - c) for _, a, b, c, d in edits)
+        if changed > self.max_changed * len(words):
+            return None
+        wording = "; ".join(f"{' '.join(words[a:b])} > {' '.join(found[c:d])}" for _, a, b, c, d in edits)
+        return changed / len(words), len(words), (begin, spans[size - 1][1], name, saved, changed, wording)
 
 
 def find_licenses(docs: DataFrame, wordings: list[tuple[str, str]] | None = None, max_changed: float = 0.1,

@@ -64,6 +64,20 @@ def test_license_notices(spark):
     assert (rows[3].changed_words, rows[3].differences) == (1, "option > choice")
 
 
+def test_notices_wrapped_over_lines(spark):
+    texts = {
+        1: "// Some words first.\n// Use of this source code is governed by a BSD-style\n"
+           "// license that can be found in the LICENSE file.\nint main;",
+        2: "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */",
+        3: "# This work is\n# licensed under the GNU General Public\n# License, version 2.\n# Released under the\n# MIT License.",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = find_licenses(docs).orderBy("doc_id", "start").collect()
+    assert [(row.doc_id, row.license_id, row.changed_words) for row in rows] == [
+        (1, "BSD-3-Clause", 0), (2, "MPL-2.0", 0), (3, "GPL-2.0-only", 0), (3, "MIT", 0)]
+    assert texts[1][rows[0].start:rows[0].end].split()[1] == "Use"
+
+
 def test_licenses_of_odd_rows(odd):
     assert find_licenses(odd).count() == 0
     assert find_licenses(odd.limit(0)).count() == 0
