@@ -26,7 +26,8 @@ def weighted_lookup_join(big: DataFrame, lookup: DataFrame, key: str, weight: st
 
     ``weight`` is the number of ``big`` rows holding the key and ``total`` the
     number of all ``big`` rows; ``spread`` columns of ``big`` vary within a
-    heavy key and are hashed to salt it.
+    heavy key and are hashed to salt it. Rows without a key match nothing and
+    are salted too.
     """
     spark = big.sparkSession
     p = parts or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -35,19 +36,23 @@ def weighted_lookup_join(big: DataFrame, lookup: DataFrame, key: str, weight: st
     hot = lookup.where(heavy).select(
         F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot"),
         *[F.col(c).alias(f"_hot_{c}") for c in payload])
+    # Equal values of different types have different hashes.
+    like_big = F.col(key).try_cast(big.schema[key].dataType)
     cold = lookup.where(~heavy).select(
-        F.col(key).alias("_cold_key"), F.lit(0).cast("long").alias("_cold_salt"),
+        F.col(key).alias("_cold_key"), F.xxhash64(like_big, F.lit(0).cast("long")).alias("_cold_place"),
         *[F.col(c).alias(f"_cold_{c}") for c in payload])
 
     # At most ``p`` rows can be heavy, so this broadcast has a proven bound.
     tagged = big.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
-    salt = F.when(F.col("_is_hot").isNotNull(),
+    salt = F.when(F.col("_is_hot").isNotNull() | F.col(key).isNull(),
                   1 + F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(_SALT_RANGE))
                   ).otherwise(F.lit(0)).cast("long")
     tagged = tagged.withColumn("_salt", salt)
+    # Key and salt are hashed together: a plain salt is constant on the lookup side, so
+    # the optimizer would shuffle by the key alone and bring a heavy key's rows together.
     joined = tagged.join(
         cold,
-        (F.col(key) == F.col("_cold_key")) & (F.col("_salt") == F.col("_cold_salt")),
+        (F.col(key) == F.col("_cold_key")) & (F.xxhash64(key, "_salt") == F.col("_cold_place")),
         "left")
     out = joined.select(
         *big.columns,

@@ -79,3 +79,27 @@ def test_skew_safe_lookup_equals_plain_join(spark, skewed, how):
     want = skewed.join(lookup, "v", how).select("id", "v", "label")
     assert sorted(map(tuple, got.select("id", "v", "label").collect()), key=repr) == \
         sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_heavy_and_missing_keys_are_spread_over_tasks(spark):
+    """Half of the rows hold one key and a quarter none; no task may get more than a few times its share."""
+    parts, n = 16, 40_000
+    big = spark.range(n).select(
+        "id", F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 4 == 1, F.col("id")).alias("k"))
+    lookup = big.where("k IS NOT NULL").groupBy(F.col("k").cast("int").alias("k")).agg(
+        F.count("*").alias("rows")).withColumn("total", F.lit(n)).withColumn("label", F.col("k") + 1)
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = weighted_lookup_join(big, lookup, key="k", weight="rows", total="total",
+                                      payload=["label"], spread=["id"], parts=parts)
+        rows = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        wrong = joined.where("NOT (label <=> k + 1)").count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(rows) == n and wrong == 0
+    assert max(rows) < 2 * n / parts
