@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from souk.llm.decontaminate import find_passages
 from souk.llm.frames import read_table, stored
 from souk.llm.language import fit_languages, predict_languages
+from souk.llm.language_model import fit_language_model, score_texts
 from souk.llm.licenses import find_licenses
 from souk.llm.line_dedup import dedupe_lines
 from souk.llm.near_dedup import near_duplicates
@@ -85,3 +86,13 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines every document loses to line de-duplication, and a digest of the rest."""
     return dedupe_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document by a language model and by word counts alone.
+    A seventh of the documents, by a checksum of the id, is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, folder, "documents")
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(
+        model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
