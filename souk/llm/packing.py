@@ -13,6 +13,7 @@ looks up each piece's place in the plan.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from souk.llm.frames import stored
 from souk.operators.ranking import row_numbers
 
+#: So many blanks in a row are left to the slower tokenizer.
+LONG_BLANK = 500_000
 #: How often a filling is used, and its ``(length, pieces)`` pairs.
 Pattern = tuple[int, list[tuple[int, int]]]
 
@@ -224,17 +227,22 @@ def bpe_encoder(path: str):
     import json
 
     import tiktoken
+    from tokenizers import Tokenizer
 
+    about = os.path.splitext(path)[0] + ".json"
     pattern = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     added = {}
-    if os.path.exists(about := os.path.splitext(path)[0] + ".json"):
+    if os.path.exists(about):
         with open(about, encoding="utf-8") as file:
             added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     encoding = tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(text: str) -> list[int]:
+        # The fast encoder gives up on about a million blanks in a row.
+        if len(text) > LONG_BLANK and re.search(rf"\s{{{LONG_BLANK}}}", text):
+            return Tokenizer.from_file(about).encode(text, add_special_tokens=False).ids
         if any(token in text for token in added):
             return encoding.encode(text, allowed_special="all")
         return encoding.encode_ordinary(text)

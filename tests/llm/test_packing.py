@@ -92,6 +92,13 @@ def test_added_tokens_have_their_own_id():
     assert encode("<|endoftext|>") == [50256]
 
 
+def test_very_long_blanks():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    encode = bpe_encoder(RANKS)
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 1_200_000):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows(odd):
     rows = pack_documents(odd, RANKS, with_ids=False).collect()
     assert {(row.piece, row.start, row.length) for row in rows if row.doc_id in (4, 5)} == {(0, 0, 1)}
