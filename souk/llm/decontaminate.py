@@ -63,13 +63,17 @@ def nearest(masks: dict[str, int], size: int, text: str, anchored: bool = False)
 
 
 class PieceIndex:
-    """All pieces of a set of items in one automaton."""
+    """All pieces of a set of items in one automaton.
+
+    Items and texts come with a blank at either end, so that an item does not match
+    inside a word unless its edits allow for that.
+    """
 
     def __init__(self, items: list[tuple[object, str]], edit_share: float):
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for item, text in items:
-            budget = int(edit_share * len(text))
+            budget = int(edit_share * (len(text) - 2))
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 pieces[text[a:b]].append((len(self.items), a))
@@ -80,7 +84,7 @@ class PieceIndex:
         self.automaton.make_automaton()
 
     def matches(self, text: str) -> Iterator[tuple[object, int, int, int]]:
-        """``(item, start, end, edits)`` of every passage in a normalised text."""
+        """``(item, start, end, edits)`` of every passage, with the blanks around it."""
         hits: dict[int, set[int]] = defaultdict(set)
         for last, (size, places) in self.automaton.iter(text):
             for item, offset in places:
@@ -122,7 +126,8 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = 0.08,
     """One row per passage of an item in a document: ``doc_id``, ``item_id``,
     ``start`` and ``end`` (code points in the document's text) and ``edits``.
 
-    An item matches with up to ``edit_share`` of its characters edited. Items
+    An item matches with up to ``edit_share`` of its characters edited; beginning or
+    ending inside a word is one edit each. Items
     and documents without a word never match. Repeated rows of either side
     repeat their matches; other columns are ignored.
 
@@ -144,14 +149,14 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = 0.08,
     def scan(block: int) -> DataFrame:
         part = wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         sent = spark.sparkContext.broadcast(
-            [(row.id, text) for row in part.collect() if (text := normalised(row.text))])
+            [(row.id, f" {text} ") for row in part.collect() if (text := normalised(row.text))])
 
         def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             index = PieceIndex(sent.value, edit_share) if sent.value else None
             for batch in batches if index else ():
-                rows = [(doc, item, *original_span(text, start, end), edits)
+                rows = [(doc, item, *original_span(text, start, end - 2), edits)
                         for doc, text in zip(batch["id"], batch["text"], strict=True)
-                        for item, start, end, edits in index.matches(normalised(text))]
+                        for item, start, end, edits in index.matches(f" {normalised(text)} ")]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
 
         return texts.mapInPandas(passages, schema)

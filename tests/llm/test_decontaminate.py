@@ -43,6 +43,32 @@ def test_finds_edited_passages(spark):
     assert sorted(small_blocks.collect()) == sorted(found.values())
 
 
+def test_matches_whole_words(spark):
+    docs = spark.createDataFrame([(1, "my eyes hurt"), (2, "He said: Yes!"), (3, "that stands here"),
+                                  (4, "it withstands heretics")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes"), (2, "stands here")], "item_id long, text string")
+    got = {(row.doc_id, row.item_id, row.start, row.end, row.edits) for row in find_passages(docs, items).collect()}
+    assert got == {(2, 1, 9, 12, 0), (3, 2, 5, 16, 0)}
+
+
+def test_equals_searching_every_place(spark):
+    """Every item against every text by the plain distance, on made-up texts."""
+    draw = random.Random(8)
+    items = [" ".join(draw.choices(["ab", "abc", "b", "cab", "ca"], k=draw.randrange(3, 9))) for _ in range(12)]
+    texts = []
+    for _ in range(80):
+        text = " ".join(draw.choices(["ab", "abc", "b", "cab", "ca", "xyz", "zzz"], k=12))
+        kept = list(draw.choice(items))
+        for _ in range(draw.randrange(3)):
+            kept[draw.randrange(len(kept))] = draw.choice("abz")
+        texts.append(f"{text} {''.join(kept)} {text}" if draw.random() < 0.7 else text)
+    want = {(doc, item) for doc, text in enumerate(texts) for item, pattern in enumerate(items)
+            if plain_distance(f" {pattern} ", f" {text} ", False) <= int(0.1 * len(pattern))}
+    found = find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), edit_share=0.1)
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == want and len(want) > 30
+
+
 def test_odd_rows(odd):
     items = odd.selectExpr("doc_id AS item_id", "text").where("item_id = 1")
     assert sorted(str(row.doc_id) for row in find_passages(odd, items).collect()) == ["1", "2", "3", "3", "None"]
