@@ -92,15 +92,19 @@ def named_literals(text: str, threshold: float) -> set[tuple[int, int]]:
         pairs.append((name, found.start(), span, group == "bare"))
         literals[name].append(span)
 
+    behind: dict[tuple[int, int], tuple[int, int]] = {}
+
     def constant(span: tuple[int, int]) -> tuple[int, int]:
         """The literal behind a value that may be the name of a constant, as last assigned before its use.
 
         A constant that is only assigned further down has its first value there.
         """
         seen = set()
-        while span not in seen and (values := literals.get(text[slice(*span)])):
+        while span not in seen and span not in behind and (values := literals.get(text[slice(*span)])):
             seen.add(span)
             span = values[max(0, bisect_left(values, span) - 1)]
+        span = behind.get(span, span)
+        behind.update(dict.fromkeys(seen, span))
         return span
 
     found_at = set()
