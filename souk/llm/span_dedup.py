@@ -21,8 +21,10 @@ from souk.operators.skew import weighted_lookup_join
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
-#: A sentence has no more words than this.
-LONGEST = 32
+_CLOSES = np.zeros(256, bool)
+_CLOSES[list(b"\"')]")] = True
+#: More words than this without an end are no sentence.
+LONGEST = 64
 
 
 def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,20 +33,24 @@ def sentences(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text's end).
 
     A sentence ends with a word that ends in a full stop, exclamation or
-    question mark, or at a line feed. About every fourth other word, picked by its
-    hash, ends one too: a passage is cut alike wherever it stands, also one that
-    begins within a sentence or has few marks. What is left of over ``LONGEST``
-    words, such as one word repeated, is cut by counting.
+    question mark, also before a closing quote or bracket, or at a line feed.
+
+    Text that goes on for over ``LONGEST`` words without an end, such as a list or
+    code, has no sentences to go by. It is cut after about every eighth word,
+    picked by its hash, so that a passage in it is cut alike wherever it begins;
+    what is left of over ``LONGEST`` words, such as one word repeated, by counting.
     """
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     words, starts, ends = word_spans(raw)
     if not len(words):
         return words, np.zeros(1, np.int64), np.zeros(1, np.int64)
     lines = np.cumsum(raw == 10)
-    last = _ENDS[raw[ends - 1]] | (words & np.uint64(3) == 0)
-    last[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
+    last = _ENDS[raw[ends - 1]] | (_CLOSES[raw[ends - 1]] & _ENDS[raw[np.maximum(ends - 2, starts)]])
+    last[:-1] |= lines[starts[1:]] > lines[ends[:-1] - 1]
     last[-1] = True
     sizes = np.diff(np.append(-1, np.flatnonzero(last)))
+    last |= (np.repeat(sizes, sizes) > LONGEST) & (words & np.uint64(7) == 0)
+    sizes = np.diff(np.append(-1, np.flatnonzero(last)))
     begins = np.repeat(np.cumsum(sizes) - sizes, sizes)
     last |= (np.arange(len(last)) - begins) % LONGEST == LONGEST - 1
     first = np.append(0, np.flatnonzero(last) + 1)
@@ -62,7 +68,7 @@ def runs(words: np.ndarray, first: np.ndarray, min_sentences: int, min_words: in
     return sequence_hashes(words, first[:len(end)], first[end]).view(np.int64), end - begin[:len(end)]
 
 
-def dedupe_spans(docs: DataFrame, min_sentences: int = 3, min_words: int = 20,
+def dedupe_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 20,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages removed from ``text_col``, and the columns
     ``n_sentences`` (before) and ``n_removed``.

@@ -1,4 +1,5 @@
 import random
+import re
 
 from souk.llm.licenses import find_licenses
 from souk.llm.span_dedup import dedupe_spans
@@ -26,6 +27,34 @@ def test_later_passages_go_and_the_rest_stays(spark):
     assert {row.doc_id for row in rows if row.n_removed} == {*range(3, 30, 3), 30}
 
 
+def covered_sentences(texts, min_sentences, min_words):
+    """Per text, how many sentences it has and those that a repeated run covers, by comparing all runs as text."""
+    seen, out = set(), []
+    for text in texts:
+        sentences = [s.lower().split() for s in re.findall(r"[^.!?\n]+[.!?\n]?", text) if s.split()]
+        gone, own = set(), set()
+        for begin in range(len(sentences)):
+            for end in range(begin + min_sentences, len(sentences) + 1):
+                run = [w for s in sentences[begin:end] for w in s]
+                if len(run) >= min_words:
+                    if (key := " ".join(run)) in seen or key in own:
+                        gone |= set(range(begin, end))
+                    own.add(key)
+                    break
+        seen |= own
+        out.append((len(sentences), len(gone)))
+    return out
+
+
+def test_equals_comparing_all_runs(spark):
+    draw = random.Random(6)
+    known = [" ".join(draw.choices("abcdefg", k=draw.randrange(1, 9))) + draw.choice([".", "!", "?", "\n"]) for _ in range(25)]
+    texts = [" ".join(draw.choices(known, k=draw.randrange(1, 30))) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = dedupe_spans(docs, min_sentences=2, min_words=12).orderBy("doc_id").collect()
+    assert [(row.n_sentences, row.n_removed) for row in rows] == covered_sentences(texts, 2, 12)
+
+
 def test_a_passage_without_full_stops(spark):
     draw = random.Random(5)
     words = [f"w{draw.randrange(10 ** 6)}" for _ in range(400)]
