@@ -9,7 +9,6 @@ fewer documents it has. A document's posterior joins both.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +18,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souk.llm.frames import stored
 from souk.llm.words import hashed_words
 from souk.operators.skew import weighted_lookup_join
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Sites up to this number are broadcast to their documents; more are joined by shuffle.
+BROADCAST_SITES = 500_000
 MEASURES = ("words", "distinct", "commonest", "repeats", "symbols", "capitals", "digits", "word_length")
 
 
@@ -106,7 +107,7 @@ def site_rates(scored: DataFrame, keys: list[str]) -> DataFrame:
     between hosts, and between the paths of a host, beyond chance (by moments).
     """
     host = keys[0]
-    paths = scored.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("good").alias("good"))
+    paths = stored(scored.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("good").alias("good")), "sites")
     hosts = paths.groupBy(host).agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
 
     total = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_good").alias("good")).first()
@@ -138,8 +139,8 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
 
     A null host or path is a site of its own. A null or blank text has no
     quality to keep: its ``quality`` is 0 and it is not accepted. Columns of
-    ``docs`` named like the new ones are replaced. Sites are summed map-side; a
-    host that holds a large share of all documents is broadcast back.
+    ``docs`` named like the new ones are replaced. Sites are summed map-side and
+    brought back to their documents by broadcast, or by shuffle if they are many.
     """
     def chance(log_odds: Column) -> Column:
         return 1 / (1 + F.exp(-log_odds))
@@ -148,10 +149,13 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
                      F.coalesce(path.cast("string"), F.lit("")), path.isNull())
     evidence = model.evidence(F.col(text_col))
     scored = docs.select(host.alias("host"), key.alias("site"), chance(evidence + model.base).alias("good"))
-    rates = site_rates(scored, ["host", "site"])
-    rows = docs.select(F.struct("*").alias("row"), key.alias("site"), F.xxhash64(text_col).alias("salt"))
-    placed = weighted_lookup_join(rows, rates, key="site", weight="n", total="total",
-                                  payload=["path_rate"], spread=["salt"])
+    rates = stored(site_rates(scored, ["host", "site"]), "site-rates")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("site"))
+    if rates.count() <= BROADCAST_SITES:
+        placed = rows.join(F.broadcast(rates.select("site", "path_rate")), "site", "left")
+    else:
+        placed = weighted_lookup_join(rows.withColumn("salt", F.xxhash64(f"row.`{text_col}`")), rates, key="site",
+                                      weight="n", total="total", payload=["path_rate"], spread=["salt"])
     text = F.col(f"row.`{text_col}`")
     prior = F.log(F.col("path_rate") / (1 - F.col("path_rate")))
     blank = ~F.coalesce(text, F.lit("")).rlike(r"\S")

@@ -36,7 +36,7 @@ def test_sparse_sites_are_drawn_to_their_parents(spark):
 
 
 def test_quality_of_odd_rows(odd):
-    model = QualityModel((0.0,) * len(MEASURES), 0.0, 2.0)
+    model = QualityModel((0.0,) * len(MEASURES), 2.0, 2.0)
     scored = score_quality(odd, model, F.col("source"), F.col("lang"))
     assert scored.columns == [*odd.columns, "evidence", "site_rate", "quality", "accepted"]
     rows = scored.collect()
