@@ -8,7 +8,7 @@ twice and a lost executor costs one stage's tasks at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.decontaminate import find_passages
@@ -20,17 +20,22 @@ from souk.llm.quality import fit_quality, score_quality
 from souk.llm.queries import tokenizer_file
 
 
+def _other_columns(docs: DataFrame) -> Column:
+    """All columns but the text, in one, so that none clashes with an operator's own."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model accepts; those without text go."""
     model = fit_quality(docs, read_table(spark, folder, "labels"))
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(_other_columns(docs), "text")
     scored = score_quality(rows, model, host=F.col("row.source"), path=F.concat_ws("/", "row.source", "row.lang"))
-    return scored.where("accepted").select("row.*")
+    return scored.where("accepted").select(*[F.col(c if c == "text" else f"row.`{c}`") for c in docs.columns])
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many of them share; ``n_chars`` follows the text."""
-    cleaned = dedupe_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    cleaned = dedupe_lines(docs.select(_other_columns(docs), "doc_id", "text"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
