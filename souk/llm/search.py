@@ -3,11 +3,15 @@
 Documents are indexed where they are read: each task turns its documents into
 shards of bounded size, each an inverted index of its own. How many documents
 hold a term, how many there are and how long they are on average is summed over
-all shards, so every shard scores alike. In a shard, every document is scored for
-a query at once: the common terms by a matrix product in single precision, the
-others by adding up their postings. Documents that can be among the best within
-the rounding error are then scored again in double precision. The shards' best
-are merged; the result is that of scoring every document with every word.
+all shards, so every shard scores alike.
+
+Scoring is pruned as in block-max WAND. A shard's documents stand in blocks, those
+with the same commonest word together. For each block and common term the largest
+score is known. With the scores of a query's rare terms, which are few, that bounds
+every score in the block, and a block that cannot reach the query's k-th best so
+far is passed over. Documents that can be among the best within the rounding error
+are scored again in double precision. The shards' best are merged; the result is
+that of scoring every document with every word.
 """
 
 from __future__ import annotations
@@ -23,17 +27,20 @@ from pyspark.sql import functions as F
 
 from souk.llm.frames import stored
 from souk.llm.words import hashed_words
+from souk.session import fresh_folder
 
 K1, B = 1.2, 0.75
 #: A term is common in a shard if more than one in so many of its documents hold it.
 COMMON = 32
+#: Documents in a block.
+BLOCK = 128
 #: Scores that a shard holds at a time, and query terms that are sent at a time.
-SCORES, SENT_TERMS = 4_000_000, 4_000_000
+SCORES, SENT_TERMS = 2_000_000, 2_000_000
 
 _SHARD = {"ids": np.int64, "lengths": np.int32, "terms": np.int64, "ends": np.int64, "docs": np.int32, "times": np.int32}
 
 
-def build_index(docs: DataFrame, shard_words: int = 4_000_000, id_col: str = "doc_id",
+def build_index(docs: DataFrame, shard_words: int = 2_000_000, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per shard of about ``shard_words`` words: packed arrays of document
     ``ids`` and ``lengths``, sorted ``terms`` with the ``ends`` of their postings,
@@ -44,6 +51,8 @@ def build_index(docs: DataFrame, shard_words: int = 4_000_000, id_col: str = "do
     """
     def shard(ids: list[int], found: list[np.ndarray]) -> pd.DataFrame:
         each = [np.unique(words, return_counts=True) for words in found]
+        alike = np.argsort([x[times.argmax()] if len(x) else 0 for x, times in each], kind="stable")
+        ids, found, each = ([x[i] for i in alike] for x in (ids, found, each))
         terms = np.concatenate([terms for terms, _ in each]).view(np.int64)
         order = np.argsort(terms, kind="stable")
         terms, first = np.unique(terms[order], return_index=True)
@@ -77,6 +86,11 @@ def _arrays(row) -> dict[str, np.ndarray]:
     return {name: np.frombuffer(getattr(row, name), kind) for name, kind in _SHARD.items()}
 
 
+def rounding(terms: int) -> float:
+    """A factor that makes up for twice what rounding can change in a sum of so many terms."""
+    return 1 - 2.4e-7 * (terms + 8)
+
+
 class Shard:
     """A shard's documents with the score of each of their terms; ``idf`` is by term, 0 for those not asked for."""
 
@@ -87,14 +101,6 @@ class Shard:
         norm = K1 * (1 - B + B * arrays["lengths"] / mean)
         self.scores = np.repeat(idf, held) * (K1 + 1) * times / (times + norm[self.docs])
 
-        common = np.flatnonzero((held * COMMON > len(self.ids)) & (idf > 0))
-        self.column = np.full(len(held), -1)
-        self.column[common] = np.arange(len(common))
-        self.common = np.zeros((len(common), len(self.ids)), np.float32)
-        for row, term in zip(self.common, common, strict=True):
-            part = slice(self.begins[term], self.begins[term + 1])
-            row[self.docs[part]] = self.scores[part]
-
         # The same postings by document.
         order = np.argsort(self.docs, kind="stable")
         self.terms_of = np.repeat(np.arange(len(held), dtype=np.int32), held)[order]
@@ -102,25 +108,52 @@ class Shard:
         self.starts = np.searchsorted(self.docs[order], np.arange(len(self.ids) + 1))
         self.asked = np.zeros(len(held), bool)
 
-    def rough_scores(self, queries: list[np.ndarray]) -> Iterator[np.ndarray]:
-        """Every document's score for each query, given as term numbers, in single precision."""
+        common = np.flatnonzero((held * COMMON > len(self.ids)) & (idf > 0))
+        self.column = np.full(len(held), -1)
+        self.column[common] = np.arange(len(common))
+        self.blocks = []
+        for first in range(0, len(self.ids), BLOCK):
+            last = min(first + BLOCK, len(self.ids))
+            part = slice(self.starts[first], self.starts[last])
+            columns = self.column[self.terms_of[part]]
+            doc = np.repeat(np.arange(last - first), np.diff(self.starts[first:last + 1]))
+            scores = np.zeros((len(common), last - first), np.float32)
+            scores[columns[columns >= 0], doc[columns >= 0]] = self.scores_of[part][columns >= 0]
+            self.blocks.append((slice(first, last), scores))
+        self.most = np.stack([scores.max(axis=1) for _, scores in self.blocks], axis=1)
+        #: Blocks scored and passed over, summed over all queries.
+        self.scored, self.passed = 0, 0
+
+    def rough_scores(self, queries: list[np.ndarray], least: np.ndarray) -> Iterator[np.ndarray]:
+        """Every document's score for each query, given as term numbers, in single precision.
+
+        Scores in a block that cannot reach the query's ``least`` are left at 0.
+        """
         size = max(1, SCORES // len(self.ids))
         for at in range(0, len(queries), size):
             some = queries[at:at + size]
-            chosen = np.zeros((len(some), len(self.common)), np.float32)
-            for row, terms in zip(chosen, some, strict=True):
+            chosen = np.zeros((len(some), len(self.most)), np.float32)
+            scores = np.zeros((len(some), len(self.ids)), np.float32)
+            for row, out, terms in zip(chosen, scores, some, strict=True):
                 columns = self.column[terms]
                 row[columns[columns >= 0]] = 1
-            for scores, terms in zip(chosen @ self.common, some, strict=True):
-                rare = terms[self.column[terms] < 0]
+                rare = terms[columns < 0]
                 first, held = self.begins[rare], self.begins[rare + 1] - self.begins[rare]
                 places = np.repeat(first - np.cumsum(held) + held, held) + np.arange(held.sum())
-                yield scores + np.bincount(self.docs[places], self.scores[places], len(self.ids))
+                out[:] = np.bincount(self.docs[places], self.scores[places], len(self.ids))
+            bounds = chosen @ self.most + np.maximum.reduceat(scores, np.arange(0, len(self.ids), BLOCK), axis=1)
+            for (docs, common), bound in zip(self.blocks, bounds.T, strict=True):
+                hopeful = bound >= least[at:at + size]
+                scores[hopeful, docs] += chosen[hopeful] @ common
+                scores[~hopeful, docs] = 0
+                self.scored += int(hopeful.sum())
+                self.passed += int((~hopeful).sum())
+            yield from scores
 
     def add_best(self, terms: np.ndarray, rough: np.ndarray, k: int,
                  best: list[tuple[float, int]]) -> list[tuple[float, int]]:
         """``best``, a query's ``(score, -id)`` so far, with this shard's documents: the ``k`` largest."""
-        slack = 1 - 2.4e-7 * (len(terms) + 8)  # twice what rounding can change in a sum of so many terms
+        slack = rounding(len(terms))
         least = min(best)[0] * slack if len(best) == k else 0.0
         there = np.flatnonzero((rough >= least) & (rough > 0))
         if len(there) > k:
@@ -177,7 +210,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, max_terms: int | N
     index finds itself. Query ids are integers and should not repeat.
 
     Queries are sent to all shards in blocks of about ``block_queries``, fewer if
-    they are long; each block is one pass over the index.
+    they are long; each block is one pass over the index, written before the next is sent.
     """
     spark = index.sparkSession
 
@@ -195,7 +228,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, max_terms: int | N
     asked = wanted.agg(F.count("*").alias("queries"), F.sum(F.size("terms")).alias("terms")).first()
     blocks = max(1, -(-asked["queries"] // block_queries), -(-(asked["terms"] or 0) // SENT_TERMS))
 
-    def found_by(block: int) -> DataFrame:
+    folder = fresh_folder(spark, "hits")
+    for block in range(blocks):
         part = wanted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).select(
             "query", F.col("terms.term").alias("term"), F.col("terms.idf").alias("idf")).toArrow().combine_chunks()
         each = [part["term"].combine_chunks().flatten(), part["idf"].combine_chunks().flatten()]
@@ -204,7 +238,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, max_terms: int | N
             part["query"].to_numpy(), np.cumsum(pc.list_value_length(part["term"]).to_numpy())[:-1],
             number.astype(np.int32), terms, each[1].to_numpy()[first]))
 
-        def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def best(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             names, cuts, number, terms, idf = sent.value
             heaps: dict[int, list[tuple[float, int]]] = {}
             for batch in batches:
@@ -218,17 +252,18 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, max_terms: int | N
                     weights[place[there]] = idf[there]
                     shard = Shard(arrays, weights, mean)
                     queries = [place[x[there[x]]] for x in np.split(number, cuts)]
-                    for query, rough in enumerate(shard.rough_scores(queries)):
+                    least = np.array([min(heaps[query])[0] * rounding(len(terms)) if len(heaps.get(query, ())) == k else 0.0
+                                      for query, terms in enumerate(queries)])
+                    for query, rough in enumerate(shard.rough_scores(queries, least)):
                         heaps[query] = shard.add_best(queries[query], rough, k, heaps.get(query, []))
             hits = [(int(names[query]), [{"score": score, "id": -doc} for score, doc in heap])
                     for query, heap in heaps.items()]
             yield pd.DataFrame(hits, columns=["query", "hits"])
 
-        return index.mapInPandas(best, "query long, hits array<struct<score: double, id: long>>")
+        index.mapInPandas(best, "query long, hits array<struct<score: double, id: long>>").write.mode("append").parquet(folder)
+        sent.destroy()
 
-    hits = found_by(0)
-    for block in range(1, blocks):
-        hits = hits.unionByName(found_by(block))
+    hits = spark.read.parquet(folder)
     # One row per query and task; each holds at most k documents.
     ordered = F.array_sort(F.flatten(F.collect_list("hits")), lambda a, b: F.when(
         (a["score"] > b["score"]) | ((a["score"] == b["score"]) & (a["id"] < b["id"])), -1).when(

@@ -2,8 +2,10 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+
 from souk.llm.queries import similar_documents
-from souk.llm.search import build_index, search
+from souk.llm.search import Shard, _arrays, build_index, rounding, search
 
 
 def words(text):
@@ -54,7 +56,7 @@ def test_every_word_of_a_long_query_counts(spark, data_dir, documents):
     assert found == {query: [round(-x, 6) for x, _ in scores] for query, scores in brute_force(texts, queries, 10).items()}
 
 
-def test_pruning_over_common_words_and_blocks_of_queries(spark):
+def test_common_words_and_blocks_of_queries(spark):
     """Made-up texts of few distinct words, so posting lists span many blocks."""
     texts = {i: " ".join(f"w{(i * j * j + j) % (3 + i % 40)}" for j in range(1, 4 + i % 23)) for i in range(1500)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
@@ -70,6 +72,20 @@ def test_pruning_over_common_words_and_blocks_of_queries(spark):
             q: [round(-s, 6) for s, _ in hits] for q, hits in expected.items()}
 
 
+def test_blocks_out_of_reach_are_passed_over(spark):
+    """Made-up texts of four vocabularies; a query reaches one of them."""
+    texts = {i: " ".join(f"{'abcd'[i % 4]}{(i * j * j + j) % 30}" for j in range(60)) for i in range(4000)}
+    row = build_index(spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)).first()
+    arrays = _arrays(row)
+    shard = Shard(arrays, np.ones(len(arrays["terms"])), 60.0)
+    terms = np.unique(shard.terms_of[shard.starts[0]:shard.starts[1]])
+    best = shard.add_best(terms, next(shard.rough_scores([terms], np.zeros(1))), 10, [])
+    assert shard.passed == 0
+    least = np.array([min(best)[0] * rounding(len(terms))])
+    assert shard.add_best(terms, next(shard.rough_scores([terms], least)), 10, []) == best
+    assert shard.passed > 0.7 * len(shard.blocks)
+
+
 def test_odd_rows(odd):
     index = build_index(odd).cache()
     found = search(index, odd.where("doc_id IN (1, 4, 5, 6, 7)")).collect()
