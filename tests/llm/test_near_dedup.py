@@ -2,8 +2,10 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
+from souk.llm import components
 from souk.llm.components import connected
 from souk.llm.near_dedup import distant_neighbours, links_between, near_duplicates, scattered_sets, shingle_sets
 
@@ -92,7 +94,9 @@ def test_odd_rows(odd):
     assert near_duplicates(odd.limit(0)).count() == 0
 
 
-def test_components_of_long_paths_and_stars(spark):
+@pytest.mark.parametrize("task_links", [1_000_000, 20])
+def test_components_of_long_paths_and_stars(spark, monkeypatch, task_links):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     links = [(i, i + 1) for i in range(100, 140)] + [(9, i) for i in range(10, 60)] + [(7, 7), (3, 2), (2, 3), (None, 2)]
     found = {row.id: row.component for row in connected(spark.createDataFrame(links, "a long, b long")).collect()
              if row.id is not None}
