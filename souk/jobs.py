@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import estimates, insights, load, money, quality, reports, segments
+from souk.plans import (
+    accounts, buyer_sketches, estimates, forecasts, insights, load, money, quality, repurchase, reports, segments,
+    settlement,
+)
 from souk.session import fresh_folder
 from souk.sources import csv_io, layout
 from souk.sources.store import Store
@@ -381,3 +384,35 @@ def sample_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """Assign every customer to one of ``k`` RFM segments."""
     return segments.customer_segments_kmeans(_store(spark, root))
+
+
+# Persons, forecasts and payouts --------------------------------------------
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts that share an email into one person and write customers, orders and reviews accordingly."""
+    return accounts.merge_duplicate_customers(_store(spark, root), fresh_folder(spark, "merged-customers"))
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """What each customer is expected to spend in the next six months, with the same forecast half a year back."""
+    return forecasts.customer_value_forecast(_store(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units of every product expected to be sold next month, and what the stock falls short by."""
+    return forecasts.demand_forecast(_store(spark, root))
+
+
+def repurchase_survival(spark: SparkSession, root: str) -> DataFrame:
+    """The share of customers who have not bought again after each number of days."""
+    return repurchase.repurchase_survival(_store(spark, root))
+
+
+def settle_seller_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the monthly payout of every seller, less commission, refunds and earlier debt."""
+    return settlement.settle_seller_accounts(_store(spark, root), fresh_folder(spark, "payouts"))
+
+
+def buyer_sketches_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Write a small summary of each day's buyers and estimate monthly, total and returning buyers from them."""
+    return buyer_sketches.buyer_sketches_by_day(_store(spark, root), fresh_folder(spark, "daily-buyers"))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.llm.frames import stored
+from souk.session import stored
 
 #: Links that one task joins by itself.
 TASK_LINKS = 1_000_000
