@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.llm.frames import shuffle_parts, stored
-from souk.session import fresh_folder
+from souk.llm.frames import shuffle_parts
+from souk.session import fresh_folder, stored
 
 #: Rows in a leaf, children of an inner node, and rows in a shard at most.
 LEAF, FANOUT, SHARD_ROWS = 128, 16, 65_536

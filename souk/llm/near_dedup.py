@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.llm.components import connected
-from souk.llm.frames import shuffle_parts, stored
+from souk.llm.frames import shuffle_parts
 from souk.llm.words import hashed_words, shingles
+from souk.operators.components import connected
 from souk.operators.skew import weighted_lookup_join
+from souk.session import stored
 
 #: Signature values, and how many each sorted order takes as its first part and in all.
 VALUES, PREFIX, DEPTH = 128, 4, 8

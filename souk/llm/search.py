@@ -25,9 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.llm.frames import stored
 from souk.llm.words import hashed_words
-from souk.session import fresh_folder
+from souk.session import fresh_folder, stored
 
 K1, B = 1.2, 0.75
 #: A term is common in a shard if more than one in so many of its documents hold it.
