@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.plans import (
-    accounts, buyer_sketches, estimates, forecasts, insights, load, money, quality, repurchase, reports, segments,
-    settlement,
+    accounts, buyer_sketches, estimates, forecasts, influence, insights, load, money, quality, repurchase, reports,
+    segments, settlement,
 )
 from souk.session import fresh_folder
 from souk.sources import csv_io, layout
@@ -416,3 +416,8 @@ def settle_seller_accounts(spark: SparkSession, root: str) -> DataFrame:
 def buyer_sketches_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Write a small summary of each day's buyers and estimate monthly, total and returning buyers from them."""
     return buyer_sketches.buyer_sketches_by_day(_store(spark, root), fresh_folder(spark, "daily-buyers"))
+
+
+def seller_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers scored by how many of their buyers go on to other sellers, directly or through further ones."""
+    return influence.seller_influence_rank(_store(spark, root))
