@@ -1,7 +1,8 @@
 """Customer segments by recency, frequency and monetary value.
 
 Every customer gets RFM features from its delivered orders; the features
-are log-scaled and standardised, and k-means (Spark ML, distributed
+are log-scaled (a negative amount like the positive one, with its sign) and
+standardised, and k-means (Spark ML, distributed
 Lloyd iterations with k-means|| initialisation) groups them until the
 centres move less than the tolerance. Segments are numbered by their mean
 monetary value, smallest first, so segment ids are stable across runs.
@@ -54,11 +55,12 @@ def customer_segments_kmeans(store: Store, k: int = 4, seed: int = 42, max_iter:
     """
     features = rfm_features(store)
     features = checkpointed(features)
+    money = F.col("monetary").cast(T.DoubleType())
     prepared = features.select(
         "*",
         F.log1p(F.col("recency_days").cast(T.DoubleType())).alias("_r"),
         F.log1p(F.col("frequency").cast(T.DoubleType())).alias("_f"),
-        F.log1p(F.col("monetary").cast(T.DoubleType())).alias("_m"))
+        (F.signum(money) * F.log1p(F.abs(money))).alias("_m"))
     vectors = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(prepared)
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)
     scaled = scaler.fit(vectors).transform(vectors)

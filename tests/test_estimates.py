@@ -4,14 +4,18 @@ Each estimate is compared with a brute-force exact computation over the
 sf0.01 tables and the small copy with odd rows.
 """
 
+import datetime as dt
 import math
 import os
+from decimal import Decimal as D
 
 import pytest
+from golden import golden_store
 from sql_check import duck
 
 from souk import Store
 from souk.plans import estimates, reports, segments
+from souk.sources.schemas import SCHEMAS
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -87,3 +91,12 @@ def test_segments_cover_every_customer_once(spark, data_dir):
     assert {r.segment for r in got.select("segment").distinct().collect()} <= {0, 1, 2, 3}
     means = got.groupBy("segment").avg("monetary").orderBy("segment").collect()
     assert [r[1] for r in means] == sorted(r[1] for r in means)
+
+
+def test_segments_take_customers_who_were_paid_back_more_than_they_spent(spark):
+    store = golden_store(spark)
+    refund = (6, 6, dt.datetime(2024, 9, 1), "delivered", "cod", D("-856.31"))
+    orders = store.raw("shop_orders").union(spark.createDataFrame([refund], SCHEMAS["shop_orders"]))
+    got = {r.customer_id: r for r in segments.customer_segments_kmeans(store.with_table("shop_orders", orders), k=2).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5, 6]
+    assert got[6].monetary == D("-856.31") and {r.segment for r in got.values()} == {0, 1}
