@@ -69,7 +69,7 @@ def lapsed_customers(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     changes = order_days.groupBy("customer_id").applyInPandasWithState(
         _follow(days), "customer_id long, day int, returned int, withdrawn boolean", "days array<int>, silent boolean",
         "append", GroupStateTimeout.EventTimeTimeout)
-    run(changes.writeStream.foreachBatch(batch_writer(out_dir)), checkpoint_dir)
+    run(spark, changes.writeStream.foreachBatch(batch_writer(out_dir)), checkpoint_dir)
     last = F.date_from_unix_date("day")
     return latest_per_key(spark, out_dir, ["customer_id", "day"]).where("NOT withdrawn").select(
         "customer_id", last.alias("last_order_day"), F.date_add(last, days).alias("lapsed_on"),
