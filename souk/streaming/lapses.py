@@ -1,56 +1,27 @@
 """Customers who stop ordering, reported as soon as they have been silent too long.
 
-The state of a customer is its order days. A timer on the stream's own clock, the
-latest order day of all customers, reports those who never order again. Late orders
-are never dropped: they move or withdraw what was reported before.
+The state of a customer is its order days. The stream's own clock is the latest order
+day of all customers; when it moves on, those who never ordered again are reported.
+Late orders are never dropped: they move or withdraw what was reported before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from souk.streaming.jobs import batch_writer, latest_per_key, read_arrivals, run
 
-DAY_MS = 86_400_000
+from souk.sources.attempts import write_attempt
+from souk.streaming.jobs import batch_tag, batch_updates, batch_writer, latest_per_key, newest_per_key, read_arrivals, run
 
-#: Days by which an order may be late. Event times are moved ahead by as many, so that
-#: the watermark, which lags by them, is the latest order day itself.
-ALLOWANCE = 36_500
 
+def lapses(customers: DataFrame, silence: int, clock: int) -> DataFrame:
+    """The ``day`` that each lapse follows, with the next order day, if any, as ``returned``.
 
-def lapses(days: list[int], silence: int, open_ended: bool) -> dict[int, int | None]:
-    """The days of the sorted ``days`` that a lapse follows, each with the next day (None after the last).
-
-    The last day counts if ``open_ended``.
+    ``customers`` has the sorted ``days`` of every customer.
     """
-    found: dict[int, int | None] = {day: later for day, later in zip(days, days[1:]) if later - day > silence}
-    if days and open_ended:
-        found[days[-1]] = None
-    return found
-
-
-def _follow(silence: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days, silent = state.get if state.exists else ([], False)
-        before = lapses(list(days), silence, silent)
-        days = sorted({*days, *(int(day) for batch in batches for day in batch["day"])})
-        due = days[-1] + silence
-        silent = state.getCurrentWatermarkMs() >= due * DAY_MS
-        state.update((days, silent))
-        if not silent:
-            state.setTimeoutTimestamp(due * DAY_MS - 1)
-        now = lapses(days, silence, silent)
-        changed = [day for day in sorted({*before, *now}) if day not in before or day not in now or before[day] != now[day]]
-        if changed:
-            yield pd.DataFrame({
-                "customer_id": key[0], "day": changed, "returned": pd.array([now.get(day) for day in changed], "Int32"),
-                "withdrawn": [day not in now for day in changed]})
-    return follow
+    pairs = customers.withColumn("later", F.slice("days", 2, F.size("days"))).select(
+        "customer_id", F.inline(F.arrays_zip("days", "later")).alias("day", "returned"))
+    return pairs.where(F.coalesce(F.col("returned") - F.col("day") > silence, F.col("day") + silence <= clock))
 
 
 def lapsed_customers(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, days: int = 180) -> DataFrame:
@@ -60,16 +31,35 @@ def lapsed_customers(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     customer, or a lapse withdrawn because a late order fell into it. The result holds the
     lapses that stand, and does not depend on the order of arrival.
     """
-    day = F.unix_date(F.to_date("order_date"))
-    arriving = read_arrivals(spark, source_dir, "shop_orders").where(
-        "customer_id IS NOT NULL AND order_date IS NOT NULL").select(
-        "customer_id", day.alias("day"), F.timestamp_seconds((day.cast("long") + ALLOWANCE) * 86_400).alias("event"))
-    # Repeats go first, so that a customer brings at most one row a day to its task.
-    order_days = arriving.withWatermark("event", f"{ALLOWANCE} days").dropDuplicates(["customer_id", "day", "event"])
-    changes = order_days.groupBy("customer_id").applyInPandasWithState(
-        _follow(days), "customer_id long, day int, returned int, withdrawn boolean", "days array<int>, silent boolean",
-        "append", GroupStateTimeout.EventTimeTimeout)
-    run(spark, changes.writeStream.foreachBatch(batch_writer(out_dir)), checkpoint_dir)
+    order_days = read_arrivals(spark, source_dir, "shop_orders").where(
+        "customer_id IS NOT NULL AND order_date IS NOT NULL").groupBy("customer_id").agg(
+        F.sort_array(F.collect_set(F.unix_date(F.to_date("order_date")))).alias("days"))
+    days_dir, write_changes = f"{out_dir.rstrip('/')}/days", batch_writer(out_dir)
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        folder = write_attempt(batch.select("*", F.element_at("days", -1).alias("last"), F.lit(batch_id).cast("long").alias("batch_id")),
+                               days_dir, batch_tag(batch_id))
+        ordered = spark.read.parquet(folder)
+        # A replayed batch starts from what the batches before it had written.
+        seen = batch_updates(spark, days_dir).where(F.col("batch_id") <= batch_id).select("customer_id", "last", "batch_id")
+        clock, before = seen.agg(F.max("last"), F.max(F.when(F.col("batch_id") < batch_id, F.col("last")))).first()
+        if clock is None:
+            return
+        now = lapses(ordered, days, clock).withColumn("withdrawn", F.lit(False))
+        reported = batch_updates(spark, out_dir)
+        if reported is not None:
+            old = newest_per_key(reported.where(F.col("batch_id") < batch_id), ["customer_id", "day"]).where("NOT withdrawn").join(
+                ordered.select("customer_id"), "customer_id", "left_semi")
+            old = old.select("customer_id", "day", F.col("returned").alias("_returned"), F.lit(True).alias("_reported"))
+            both = now.join(old, ["customer_id", "day"], "full")
+            now = both.where("withdrawn IS NULL OR _reported IS NULL OR NOT returned <=> _returned").select(
+                "customer_id", "day", "returned", F.coalesce("withdrawn", F.lit(True)).alias("withdrawn"))
+        # Customers without an order in this batch whose time has run out since the last one.
+        silent = seen.groupBy("customer_id").agg(F.max("last").alias("day"), F.max("batch_id").alias("batch_id")).where(
+            (F.col("batch_id") < batch_id) & (F.col("day") + days <= clock) & (F.col("day") + days > before))
+        write_changes(now.union(silent.select("customer_id", "day", F.lit(None).cast("int"), F.lit(False))), batch_id)
+
+    run(spark, order_days.writeStream.outputMode("update").foreachBatch(follow), checkpoint_dir)
     last = F.date_from_unix_date("day")
     return latest_per_key(spark, out_dir, ["customer_id", "day"]).where("NOT withdrawn").select(
         "customer_id", last.alias("last_order_day"), F.date_add(last, days).alias("lapsed_on"),
