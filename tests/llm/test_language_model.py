@@ -71,3 +71,11 @@ def test_odd_rows(odd):
     nothing = fit_language_model(odd.limit(0))
     assert {row.base_score for row in score_texts(odd, nothing).collect()} == {0.0}
     assert score_texts(odd.limit(0), model).count() == 0
+
+
+def test_every_token_is_learned_from(spark, documents):
+    model = fit_language_model(documents)
+    head, weights, _ = model.sent.value
+    for tokens in language_model.read_tokens(documents.select("text").toPandas()["text"]):
+        rows = language_model.features(tokens, head.classes(tokens, head.find(tokens.words)))
+        assert (weights.squares[rows] > 2e-6).all()
