@@ -129,3 +129,17 @@ def test_dashboard_on_the_layout_gives_the_same_cities(spark, scratch_dir, data_
     write_orders_layout(store.raw("shop_orders"), f"{scratch_dir}/orders")
     laid = store.with_table("shop_orders", read_orders_layout(spark, f"{scratch_dir}/orders"))
     assert reports.city_revenue(laid).collect() == reports.city_revenue(store).collect()
+
+
+def test_an_opened_store_keeps_tasks_small_unless_the_session_has_a_size(spark, scratch_dir):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.unset(key)
+        Store.open(spark, scratch_dir)
+        assert spark.conf.get(key) == "8m"
+        spark.conf.set(key, "32m")
+        Store.open(spark, scratch_dir)
+        assert spark.conf.get(key) == "32m"
+    finally:
+        spark.conf.set(key, before)
