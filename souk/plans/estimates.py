@@ -2,12 +2,14 @@
 
 Each estimate is a single aggregation pass whose sketches merge map-side:
 quantiles from Spark's quantile summaries, distinct counts from
-HyperLogLog++. Samples are drawn by hashing each row with a seed, so the
+HyperLogLog sketches. Samples are drawn by hashing each row with a seed, so the
 same seed and input give the same sample however the data is partitioned.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,9 +41,12 @@ def approx_ltv_quantiles(store: Store, probabilities: tuple[float, ...] | None =
 def approx_distinct_buyers_per_seller(store: Store, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct customers who bought from each seller (any status).
 
-    HyperLogLog++ sketches per seller merge map-side, so a seller with a
-    third of all lines costs no more than any other.
+    Sketches per seller merge map-side, so a seller with a third of all lines
+    costs no more than any other. A sketch grows with its seller's buyers up to
+    a fixed size, so very many small sellers take little memory.
     """
+    # A sketch of 2^k registers has a relative standard error of 1.04 / sqrt(2^k).
+    size_log2 = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_sd))))
     lines = store.rows("order_items", ["order_item_id", "order_id", "seller_id"],
                        by="order_id").where(
         F.col("seller_id").isNotNull())
@@ -49,7 +54,7 @@ def approx_distinct_buyers_per_seller(store: Store, relative_sd: float = 0.01) -
         F.col("customer_id").isNotNull())
     joined = lines.join(buyers, "order_id")
     return joined.groupBy("seller_id").agg(
-        F.approx_count_distinct("customer_id", relative_sd).cast(T.LongType()).alias("buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", size_log2)).cast(T.LongType()).alias("buyers"))
 
 
 def approx_top_products(store: Store, share: float = 0.01, error: float = 0.001) -> DataFrame:

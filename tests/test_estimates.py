@@ -45,6 +45,12 @@ def test_distinct_buyers_within_relative_error(spark, data_dir, folder):
         assert abs(got[seller] - count) <= max(1, 0.05 * count), (seller, got[seller], count)
 
 
+def test_sketches_of_very_many_sellers_are_not_held_at_full_size(spark):
+    plan = estimates.approx_distinct_buyers_per_seller(golden_store(spark))._jdf.queryExecution().executedPlan().toString()
+    # This aggregation turns to sorting by seller once a task has many; a plain one holds a full sketch for each.
+    assert "ObjectHashAggregate" in plan
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_heavy_hitters_bounds(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
