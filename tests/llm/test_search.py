@@ -6,6 +6,7 @@ import numpy as np
 
 from souk.llm.queries import similar_documents
 from souk.llm.search import Shard, _arrays, build_index, rounding, search
+from souk.session import stored
 
 
 def words(text):
@@ -93,3 +94,21 @@ def test_odd_rows(odd):
     assert [row.doc_id for row in sorted(found) if row.query_id == 7] == [7, 1, 2, 3, 3]
     assert search(index, odd.limit(0)).count() == 0
     assert search(build_index(odd.limit(0)), odd).count() == 0
+
+
+def test_shards_of_one_file_are_scored_one_at_a_time(spark, documents, monkeypatch):
+    index = stored(build_index(documents, shard_words=5000).coalesce(1), "one-file-index")
+    assert index.count() > 5
+    batches = []
+    original = type(index).mapInPandas
+
+    def counted(self, function, schema, *args, **kwargs):
+        if "ends" in self.columns:
+            batches.append(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+        return original(self, function, schema, *args, **kwargs)
+
+    monkeypatch.setattr(type(index), "mapInPandas", counted)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    search(index, documents.where("doc_id % 20 = 0"), k=3).count()
+    assert batches == ["1", "1"]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
