@@ -7,19 +7,24 @@ from decimal import Decimal as D
 import numpy as np
 import pytest
 
-from souk.plans.influence import seller_influence_rank
+from souk.plans.influence import JOIN_WITHIN_BLOCKS, dealt_firsts, gains, seller_influence_rank
+from souk.session import session_settings
 from souk.sources.schemas import SCHEMAS
 from souk.sources.store import Store
 
 
-def ranked(spark, purchases):
-    """The result for ``(customer, seller, day)`` purchases, every one an order of its own."""
+def store_of(spark, purchases):
+    """A store of ``(customer, seller, day)`` purchases, every one an order of its own."""
     orders = [(i, who, day and dt.datetime(2024, 1, day, i % 24), "placed", "card", None) for i, (who, _, day) in enumerate(purchases)]
     lines = [(i, i, 1, seller, 1, D("1.00"), D("1.00")) for i, (_, seller, _) in enumerate(purchases)]
-    store = Store.from_frames(spark, {
+    return Store.from_frames(spark, {
         "shop_orders": spark.createDataFrame(orders * 2, SCHEMAS["shop_orders"]),
         "order_items": spark.createDataFrame(lines * 2, SCHEMAS["order_items"])})
-    return {row.seller_id: (row.new_customers, row.influence) for row in seller_influence_rank(store).collect()}
+
+
+def ranked(spark, purchases):
+    return {row.seller_id: (row.new_customers, row.influence)
+            for row in seller_influence_rank(store_of(spark, purchases)).collect()}
 
 
 def solved(purchases, damping=0.85):
@@ -51,3 +56,15 @@ def test_influence_solves_its_equations(spark):
 
 def test_no_sellers(spark):
     assert ranked(spark, [(None, 1, 1)]) == {}
+
+
+def test_a_step_leaves_customers_where_they_are(spark):
+    firsts = dealt_firsts(store_of(spark, [(1, 1, 1), (1, 2, 2), (2, 1, 3)]))
+    try:
+        firsts.count()
+        scores = spark.sql("SELECT 1L AS seller_id, 1L AS led, 0.5D AS influence, sequence(0, 127) AS blocks")
+        with session_settings(spark, JOIN_WITHIN_BLOCKS):
+            plan = gains(firsts, scores)._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Exchange" in line and "customer_id" in line]
+    finally:
+        firsts.unpersist()
