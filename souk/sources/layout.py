@@ -37,9 +37,12 @@ def _unmark_empty(c: str):
     return F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
 
 
-def orders_for_layout(orders: DataFrame) -> DataFrame:
-    """Distinct orders with normalised status and payment and an order_day column."""
-    return orders.distinct().select(
+def orders_for_layout(orders: DataFrame, distinct: bool = False) -> DataFrame:
+    """Distinct orders with normalised status and payment and an order_day column.
+
+    ``distinct=True`` declares that no row repeats, here and below.
+    """
+    return (orders if distinct else orders.distinct()).select(
         "order_id", "customer_id", "order_date",
         folded("order_status").alias("order_status"),
         folded("payment_method").alias("payment_method"),
@@ -47,9 +50,9 @@ def orders_for_layout(orders: DataFrame) -> DataFrame:
         F.to_date("order_date").alias("order_day"))
 
 
-def write_orders_layout(orders: DataFrame, path: str) -> None:
+def write_orders_layout(orders: DataFrame, path: str, distinct: bool = False) -> None:
     """Write the orders layout at ``path``."""
-    prepared = orders_for_layout(orders).select(
+    prepared = orders_for_layout(orders, distinct).select(
         "order_id", "customer_id", "order_date", _mark_empty("order_status"),
         _mark_empty("payment_method"), "total_amount", "order_day")
     clustered = prepared.repartitionByRange(
@@ -74,9 +77,9 @@ def layout_orders(orders: DataFrame, path: str) -> DataFrame:
     return read_orders_layout(orders.sparkSession, path)
 
 
-def write_customers_layout(customers: DataFrame, path: str) -> None:
+def write_customers_layout(customers: DataFrame, path: str, distinct: bool = False) -> None:
     """Write customers clustered and sorted by city exactly as stored."""
-    rows = customers.distinct()
+    rows = customers if distinct else customers.distinct()
     clustered = rows.repartitionByRange(
         _parts(rows), F.col("city").asc_nulls_first(), "customer_id"
     ).sortWithinPartitions(F.col("city").asc_nulls_first(), "customer_id")
